@@ -346,21 +346,21 @@ SELECT seq, ingest_ts, category, description, downloaded, follower_count, image_
 FROM pin_records WHERE unique_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY lower(unique_id) ORDER BY seq DESC) = 1"""
 
-_VALID_KEY = r"regexp_full_match(unique_id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')"
+VALID_KEY_SQL = r"regexp_full_match(unique_id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')"
 
 PIN_CATEGORY_SUMMARY_LATEST_SQL = f"""{_CLEAN}
 SELECT category, count(*) AS n_pins, avg(follower_count) AS avg_follower_count
-FROM (SELECT * FROM clean WHERE {_VALID_KEY}
+FROM (SELECT * FROM clean WHERE {VALID_KEY_SQL}
       QUALIFY row_number() OVER (PARTITION BY lower(unique_id) ORDER BY seq DESC) = 1)
 GROUP BY category"""
 
 INVALID_UNIQUE_ID_QUARANTINE_SQL = f"""
 SELECT seq, unique_id, CASE WHEN unique_id IS NULL THEN 'null' ELSE 'invalid' END AS reason
-FROM pin_records WHERE unique_id IS NULL OR NOT {_VALID_KEY}"""
+FROM pin_records WHERE unique_id IS NULL OR NOT {VALID_KEY_SQL}"""
 
 UUID_CASE_CONFLICTS_SQL = f"""
 SELECT lower(unique_id) AS unique_id, count(DISTINCT unique_id) AS n_spellings, count(*) AS n_rows
-FROM pin_records WHERE {_VALID_KEY}
+FROM pin_records WHERE {VALID_KEY_SQL}
 GROUP BY 1 HAVING count(DISTINCT unique_id) > 1"""
 
 REPEATED_PIN_VERSIONS_SQL = """

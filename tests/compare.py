@@ -42,5 +42,5 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
         missing = list((w - g).elements())[:5]
         extra = list((g - w).elements())[:5]
         raise AssertionError(
-            f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}"
+            f"{len(got)} rows vs {len(want)} expected; missing {str(missing)[:600]}; unexpected {str(extra)[:600]}"
         )
