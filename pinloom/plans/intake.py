@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from pinloom.functions.json import contract_check, record_json
 from pinloom.functions.keys import archive_key
 from pinloom.sinks.keyed_table import append_quarantine
-from pinloom.sinks.topic_sink import TopicSink, publish
+from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_requests
 from pinloom.storage import run_folder
 
-TOPIC_NAME = "pins.raw.v1"
-
-
 def validate_requests(df: DataFrame) -> DataFrame:
     """Requests with ``accepted``, ``errors`` and the normalised ``record``; content_type is ignored."""
     checked = df.withColumn("_check", contract_check("body"))
@@ -82,7 +79,7 @@ def intake_validate_publish(spark: SparkSession, folder: str, target: str | None
     try:
         rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
         append_quarantine(rejected, f"{target}/quarantine", 0)
-        sink = TopicSink.files(f"{target}/topic", TOPIC_NAME)
+        sink = TopicSink.files(f"{target}/topic", PIN_TOPIC)
         publish(accepted_messages(validated), sink, "value", "timestamp", batch=0)
     finally:
         validated.unpersist()

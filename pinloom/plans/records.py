@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinloom.functions import fields as fx
+from pinloom.functions.json import encode_json
 from pinloom.functions.keys import is_valid_key, key_problem, pin_key, utc_date
 from pinloom.operators import aggregates as agg
 from pinloom.operators.cleaning import batch_rule, blank_to_null, clean_batch
 from pinloom.operators.keyed import latest_by_key
 from pinloom.schema import RECORD_FIELDS, STRING_FIELDS
+from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_records
+from pinloom.storage import run_folder
 
 RAW_COLUMNS = ("seq", "ingest_ts", *RECORD_FIELDS)
 
@@ -202,6 +205,18 @@ def repeated_pin_versions(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("n_rows") > 1)
 
 
+def publish_records_to_topic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Serialise each landed record as ASCII JSON and append it to the topic, unkeyed.
+
+    The file-backed topic lives under ``target/topic``; a Kafka sink takes the
+    same call. Returns one row per message: the record's seq and the value.
+    """
+    target = target or run_folder(spark, "publish_records_to_topic")
+    messages = pin_records(spark, folder).select("seq", encode_json(*RECORD_FIELDS).alias("value"))
+    publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", None, batch=0)
+    return messages
+
+
 # ---------------------------------------------------------------------------
 # Data-quality profiles.
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pinloom.plans.intake import TOPIC_NAME, accepted_messages, request_archive_rows, validate_requests
+from pinloom.plans.intake import accepted_messages, request_archive_rows, validate_requests
 from pinloom.schema import MESSAGE_ID, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
-from pinloom.sinks.topic_sink import TopicSink, publish
+from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import PIN_MESSAGES, PIN_REQUESTS, PIN_TABLE, table_path
 from pinloom.sources.topic import TopicSource
 from pinloom.storage import run_folder
@@ -207,7 +207,7 @@ def ingest_end_to_end(spark: SparkSession, folder: str, root: str | None = None)
     """
     root = root or run_folder(spark, "ingest_end_to_end")
     archive = ObjectArchive(spark, f"{root}/archive", REQUEST_VERSION)
-    topic = TopicSink.files(f"{root}/topic", TOPIC_NAME)
+    topic = TopicSink.files(f"{root}/topic", PIN_TOPIC)
     requests = (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("pathGlobFilter", f"{PIN_REQUESTS}.parquet")

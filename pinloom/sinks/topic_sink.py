@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 _BATCH_SHIFT = 44
 
+# Name of the topic raw pin records are published to.
+PIN_TOPIC = "pins.raw.v1"
+
 
 @dataclass(frozen=True)
 class TopicSink:
