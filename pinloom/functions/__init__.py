@@ -10,14 +10,13 @@ from pinloom.functions.fields import (
     parse_abbreviated_count,
     strip_required_prefix,
 )
-from pinloom.functions.json import contract_check, decode_record, decode_records, encode_json, record_json
+from pinloom.functions.json import decode_record, decode_records, encode_json, record_json
 from pinloom.functions.keys import archive_key, is_valid_key, key_problem, pin_key, utc_date
 
 __all__ = [
     "archive_key",
     "blank_to_null",
     "collapse_prefix",
-    "contract_check",
     "decode_record",
     "decode_records",
     "encode_json",

@@ -1,9 +1,8 @@
 """JSON text to and from typed columns.
 
 ``decode_record`` is the lenient reader used by the stream and by archive
-scans: it keeps every row and turns whatever does not fit into NULL.
-``contract_check`` is the strict intake check: it decides whether a text is
-exactly one record under the eleven-field contract and says why not.
+scans: it keeps every row and turns whatever does not fit into NULL. The
+strict intake check lives in ``pinloom.operators.validation``.
 """
 
 from __future__ import annotations
@@ -12,19 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pinloom.schema import INTEGER_FIELDS, RAW_SCHEMA, RECORD_FIELDS, STRING_FIELDS, TEXT_SCHEMA
+from pinloom.schema import RAW_SCHEMA, RECORD_FIELDS
 
 # Options of every JSON text we write: nulls are written out and the text is ASCII.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
-# An integer as JSON text: optional minus, digits.
-_JSON_INTEGER = r"^-?[0-9]+$"
-# An integer spelled as a string field value: optional sign, digits.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-# Variant types that hold whole JSON numbers.
-_INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -60,74 +51,7 @@ def decode_records(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_col(text).cast("string"), T.ArrayType(schema))
 
 
-def _field_check(v: Column, text: Column, field: str) -> tuple[Column, Column]:
-    """Reason a field breaks the contract (or NULL) and its normalised value."""
-    fv = F.try_variant_get(v, f"$.{field}", "variant")
-    kind = F.schema_of_variant(fv)
-    if field in INTEGER_FIELDS:
-        as_string = F.try_variant_get(fv, "$", "string")
-        literal = text[field]
-        from_string = (kind == "STRING") & as_string.rlike(_SIGNED_DIGITS)
-        from_number = kind.rlike(_INTEGRAL_VARIANT) & literal.rlike(_JSON_INTEGER)
-        fits = from_string | from_number
-        value = F.when(from_string, as_string).when(from_number, literal)
-        value = F.regexp_replace(value, r"^\+", "").try_cast("decimal(38,0)")
-        fits = fits & value.isNotNull()
-    else:
-        fits = kind == "STRING"
-        value = F.when(fits, F.try_variant_get(fv, "$", "string"))
-    reason = (
-        F.when(fv.isNull(), F.lit(f"missing:{field}"))
-        .when(F.is_variant_null(fv), F.lit(f"null:{field}"))
-        .when(~fits, F.lit(f"type:{field}"))
-    )
-    return reason, value
-
-
-def contract_check(text: Column | str) -> Column:
-    """Check JSON text against the record contract.
-
-    Returns a struct ``(errors array<string>, record struct)``. The text must be
-    exactly one JSON object with no repeated name and must hold all eleven
-    fields, non-null: the nine text fields as JSON strings and ``index`` and
-    ``downloaded`` as JSON integers or as strings of an optional sign and
-    digits. Unknown fields are ignored. Reasons are ``malformed`` alone, or
-    ``missing:F``, ``null:F`` and ``type:F`` per bad field. ``record`` holds the
-    normalised fields (integers as ``decimal(38,0)``) when errors is empty.
-    """
-    text = _col(text).cast("string")
-    # Wrapping in brackets makes trailing or concatenated content a parse error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    v = F.try_variant_get(wrapped, "$[0]", "variant")
-    is_object = (
-        F.coalesce(F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT"), F.lit(False))
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    )
-    literal = F.from_json(text, TEXT_SCHEMA)
-    checks = {f: _field_check(v, literal, f) for f in RECORD_FIELDS}
-    field_errors = F.filter(F.array(*[checks[f][0] for f in RECORD_FIELDS]), lambda e: e.isNotNull())
-    errors = F.when(is_object, field_errors).otherwise(F.array(F.lit("malformed")))
-    record = F.struct(
-        *[
-            (checks[f][1] if f in INTEGER_FIELDS else checks[f][1].cast("string")).alias(f)
-            for f in RECORD_FIELDS
-        ]
-    )
-    return F.struct(errors.alias("errors"), record.alias("record"))
-
-
 def record_json(record: Column | str) -> Column:
     """The JSON text of a normalised record: the eleven fields, integers as numbers."""
     r = _col(record)
     return encode_json(*[r[f].alias(f) for f in RECORD_FIELDS])
-
-
-__all__ = [
-    "JSON_WRITE_OPTIONS",
-    "STRING_FIELDS",
-    "contract_check",
-    "decode_record",
-    "decode_records",
-    "encode_json",
-    "record_json",
-]

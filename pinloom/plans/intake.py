@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinloom.functions.json import contract_check, record_json
+from pinloom.functions.json import record_json
 from pinloom.functions.keys import archive_key
+from pinloom.operators.validation import check_contract
 from pinloom.sinks.keyed_table import append_quarantine
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_requests
@@ -14,14 +15,7 @@ from pinloom.storage import run_folder
 
 def validate_requests(df: DataFrame) -> DataFrame:
     """Requests with ``accepted``, ``errors`` and the normalised ``record``; content_type is ignored."""
-    checked = df.withColumn("_check", contract_check("body"))
-    return checked.withColumns(
-        {
-            "accepted": F.size("_check.errors") == 0,
-            "errors": F.col("_check.errors"),
-            "record": F.col("_check.record"),
-        }
-    ).drop("_check")
+    return check_contract(df, "body")
 
 
 def validate_intake_records(spark: SparkSession, folder: str) -> DataFrame:

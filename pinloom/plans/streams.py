@@ -152,9 +152,9 @@ def stream_fanout_outputs(spark: SparkSession, folder: str, root: str | None = N
 def stream_quarantine_invalid_messages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Messages that break the record contract, once per position, with reasons."""
     root = root or run_folder(spark, "stream_quarantine_invalid_messages")
-    for q in jobs.start_quarantine(spark, dataset_topic(folder), root):
-        q.awaitTermination()
-    return spark.read.parquet(f"{root}/quarantine").select(*MESSAGE_ID, "timestamp", "value_text", "errors")
+    table, query = jobs.start_quarantine(spark, dataset_topic(folder), root)
+    query.awaitTermination()
+    return table.current().select(*MESSAGE_ID, "timestamp", "value_text", "errors")
 
 
 def stream_upsert_serving_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

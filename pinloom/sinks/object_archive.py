@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pinloom.operators.keyed import latest_by_key
-from pinloom.sinks.archive_store import object_name, write_objects
+from pinloom.sinks.archive_store import read_objects, write_objects
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
-from pinloom.sources.archive import read_archive_files
 from pinloom.storage import path_exists
 
 
@@ -49,36 +48,40 @@ class ObjectArchive:
         Rows with a NULL path go to the quarantine.
         """
         names = self.version.fieldNames()
-        append_quarantine(rows.where(F.col("path").isNull()), f"{self.root}/quarantine", batch)
-        keyed = rows.where(F.col("path").isNotNull()).select("path", "body", *names)
-        newest = latest_by_key(keyed, "path", names)
-        held = self.index_table.current(before_batch=batch)
-        held = held.select("path", F.struct(*names).alias("_held"))
-        fresh = newest.join(held, "path", "left").where(
-            F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
-        )
-        fresh = fresh.drop("_held").persist()
+        # The batch feeds the quarantine and the objects; compute its keys once.
+        rows = rows.persist()
+        fresh = None
         try:
+            append_quarantine(rows.where(F.col("path").isNull()), f"{self.root}/quarantine", batch)
+            keyed = rows.where(F.col("path").isNotNull()).select("path", "body", *names)
+            newest = latest_by_key(keyed, "path", names)
+            held = self.index_table.current(before_batch=batch)
+            held = held.select("path", F.struct(*names).alias("_held"))
+            fresh = newest.join(held, "path", "left").where(
+                F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
+            )
+            fresh = fresh.drop("_held").persist()
             sizes = write_objects(fresh, self.objects_root)
             index = fresh.select("path", *names).join(sizes, "path")
             self.index_table.upsert(index, names, batch=batch)
         finally:
-            fresh.unpersist()
+            rows.unpersist()
+            if fresh is not None:
+                fresh.unpersist()
 
     def index(self) -> DataFrame:
         """Which version each object holds: ``path``, ``size`` and the version columns."""
         return self.index_table.current()
 
-    def bodies(self) -> DataFrame:
-        """``(path, body)`` of every stored object, read back from the objects."""
-        if not path_exists(self.spark, self.objects_root):
-            return self.spark.createDataFrame([], "path string, body string")
-        files = read_archive_files(self.spark, f"{self.objects_root}/*")
-        return files.select(object_name("path").alias("path"), "body")
+    def bodies(self, index: DataFrame | None = None) -> DataFrame:
+        """``(path, body)`` of every object the index lists, read back from the objects."""
+        index = self.index() if index is None else index
+        return read_objects(index.select("path"), self.objects_root)
 
     def contents(self) -> DataFrame:
-        """Each object with its body and version."""
-        return self.index().join(self.bodies(), "path")
+        """Each object with its body, read from the store, and the version it holds."""
+        index = self.index()
+        return self.bodies(index).join(index, "path")
 
     def quarantine(self) -> DataFrame | None:
         q = f"{self.root}/quarantine"

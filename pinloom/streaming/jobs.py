@@ -143,30 +143,68 @@ def start_distinct_counts(
     return log, start_update_log(agg, log, f"{root}/checkpoints/distinct_counts", trigger)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value_text", T.StringType()),
+        T.StructField("errors", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Rejected messages, one row per message position, kept as a keyed table.
+
+    Keyed by a position struct, so a redelivered or replayed message lands on
+    its existing row instead of adding one; no streaming state is needed.
+    """
+    schema = T.StructType(
+        [T.StructField("position", T.StructType(QUARANTINE_SCHEMA.fields[:3]), nullable=False)]
+        + QUARANTINE_SCHEMA.fields
+    )
+    return KeyedTable(spark, f"{root}/quarantine", schema=schema, key="position", policy="arrival")
+
+
+def route_messages(quarantine: KeyedTable, accepted_root: str):
+    """A ``foreachBatch`` function: validate a batch, quarantine rejects, pass the rest on.
+
+    The validated batch is persisted, so the two outputs share one parse and
+    the filters do not re-run the validation.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_messages(batch).persist()
+        try:
+            rejected = checked.where(~F.col("accepted")).select(
+                F.struct(*MESSAGE_ID).alias("position"),
+                *MESSAGE_ID,
+                "timestamp",
+                F.col("value").cast("string").alias("value_text"),
+                "errors",
+            )
+            quarantine.upsert(rejected, ["timestamp"], batch=batch_id)
+            accepted = stream_cleaned(checked.where("accepted").drop("accepted", "errors", "record")).drop("timestamp")
+            accepted.write.mode("overwrite").parquet(f"{accepted_root}/batch={batch_id}")
+        finally:
+            checked.unpersist()
+
+    return run
+
+
 def start_quarantine(
     spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
-) -> list[StreamingQuery]:
-    """Validate messages continuously: rejected ones, once per position, to ``root/quarantine``;
-    accepted ones, parsed and stream-cleaned, to ``root/accepted``."""
-    checked = validate_messages(stream_topic(spark, source, max_per_trigger))
-    rejected = checked.where(~F.col("accepted")).dropDuplicates(list(MESSAGE_ID)).select(
-        *MESSAGE_ID, "timestamp", F.col("value").cast("string").alias("value_text"), "errors"
+) -> tuple[KeyedTable, StreamingQuery]:
+    """Validate messages continuously: rejected ones, once per position, to a quarantine
+    table under ``root/quarantine``; accepted ones, parsed and stream-cleaned, to
+    ``root/accepted``."""
+    table = quarantine_table(spark, root)
+    writer = stream_topic(spark, source, max_per_trigger).writeStream.foreachBatch(
+        route_messages(table, f"{root}/accepted")
     )
-    accepted = stream_cleaned(
-        validate_messages(stream_topic(spark, source, max_per_trigger)).where("accepted").drop("accepted", "errors", "record")
-    ).drop("timestamp")
-    return [
-        _start(
-            rejected.writeStream.format("parquet").outputMode("append").option("path", f"{root}/quarantine"),
-            f"{root}/checkpoints/quarantine",
-            trigger,
-        ),
-        _start(
-            accepted.writeStream.format("parquet").outputMode("append").option("path", f"{root}/accepted"),
-            f"{root}/checkpoints/accepted",
-            trigger,
-        ),
-    ]
+    return table, _start(writer, f"{root}/checkpoints/quarantine", trigger)
 
 
 def upsert_messages(table: KeyedTable, quarantine: str):

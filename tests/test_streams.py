@@ -161,3 +161,21 @@ def test_registered_streams_equal_batch(spark, sf01):
     assert fan["clean_records"] == whole.count()
     assert fan["category_counts"] == whole.select("category").distinct().count()
     assert fan["max_follower_count"] == 1
+
+
+def test_quarantine_once_per_position_across_restarts(spark, odd, topic, tmp_path):
+    topic_dir, paths = topic
+    source = TopicSource.files(str(topic_dir))
+    root = str(tmp_path / "q")
+    for upto in (2, PARTS, PARTS):
+        _release(paths, topic_dir, upto)
+        _, q = jobs.start_quarantine(spark, source, root, max_per_trigger=1)
+        q.awaitTermination()
+    table = jobs.quarantine_table(spark, root)
+    got = table.current().select(*MESSAGE_ID, "errors")
+    want = M.validate_topic_messages(spark, odd).where("NOT accepted").select(*MESSAGE_ID, "errors")
+    assert_same_rows(rows_of(got), rows_of(want))
+    accepted = spark.read.parquet(f"{root}/accepted")
+    whole = M.validate_topic_messages(spark, odd)
+    delivered_ok = _batch(spark, odd).join(whole.where("accepted").select(*MESSAGE_ID), list(MESSAGE_ID))
+    assert accepted.count() == delivered_ok.count()
