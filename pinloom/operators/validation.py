@@ -29,6 +29,12 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 # Variant types that hold whole JSON numbers.
 _INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
+# Every reason the check can give: the text as a whole, or a field missing,
+# null or of the wrong type.
+CONTRACT_REASONS = ("malformed",) + tuple(
+    f"{kind}:{f}" for f in RECORD_FIELDS for kind in ("missing", "null", "type")
+)
+
 _INTEGER_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in INTEGER_FIELDS])
 
 

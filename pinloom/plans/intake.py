@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pinloom.functions.json import record_json
 from pinloom.functions.keys import archive_key
-from pinloom.operators.validation import check_contract
+from pinloom.operators.validation import CONTRACT_REASONS, check_contract
 from pinloom.sinks.keyed_table import append_quarantine
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_requests
@@ -24,9 +24,18 @@ def validate_intake_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per rejection reason; a request counts once under each of its reasons."""
-    df = validate_intake_records(spark, folder).select(F.explode("errors").alias("reason"))
-    return df.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    """Requests per rejection reason; a request counts once under each of its reasons.
+
+    The possible reasons are a fixed set, so one aggregate counts them all in
+    a single pass (partial counts per task, one small row to merge), and the
+    counters are then unpivoted into rows.
+    """
+    errors = validate_intake_records(spark, folder).select("errors")
+    counts = errors.agg(
+        *[F.count_if(F.array_contains("errors", F.lit(r))).alias(f"r{i}") for i, r in enumerate(CONTRACT_REASONS)]
+    )
+    rows = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(f"r{i}").alias("n")) for i, r in enumerate(CONTRACT_REASONS)])
+    return counts.select(F.inline(rows)).where(F.col("n") > 0)
 
 
 def client_rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
