@@ -74,19 +74,20 @@ def intake_validate_publish(spark: SparkSession, folder: str, target: str | None
 
     Accepted records go to the file-backed topic under ``target/topic`` (a
     Kafka sink takes the same call); rejected requests, with reasons, go to
-    ``target/quarantine``. Returns one row per published message: the request
-    it came from, the message value and its time.
+    ``target/quarantine``; ``target/published`` keeps a receipt per published
+    message (request id, value, time). Returns the receipts.
     """
     target = target or run_folder(spark, "intake_validate_publish")
     validated = validate_requests(pin_requests(spark, folder)).persist()
     try:
         rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
         append_quarantine(rejected, f"{target}/quarantine", 0)
-        sink = TopicSink.files(f"{target}/topic", PIN_TOPIC)
-        publish(accepted_messages(validated), sink, "value", "timestamp", batch=0)
+        messages = accepted_messages(validated)
+        publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", "timestamp", batch=0)
+        messages.write.mode("overwrite").parquet(f"{target}/published/batch=0")
     finally:
         validated.unpersist()
-    return accepted_messages(validate_requests(pin_requests(spark, folder)))
+    return spark.read.parquet(f"{target}/published").select("request_id", "value", "timestamp")
 
 
 def request_archive_rows(validated: DataFrame) -> DataFrame:

@@ -165,7 +165,9 @@ def test_publish_accepted_requests(spark, odd, tmp_path):
     assert set(got) == accepted
     for k, g in got.items():
         assert g["value"].isascii()
-        assert json.loads(g["value"]) == brute.normalised_record(reqs[k]["body"])
+        parsed = json.loads(g["value"])
+        assert parsed == brute.normalised_record(reqs[k]["body"])
+        assert type(parsed["index"]) is int and type(parsed["downloaded"]) is int
         assert brute.contract_errors(g["value"]) == []
         assert g["timestamp"] == reqs[k]["received_at"]
     topic = spark.read.parquet(f"{target}/topic")
