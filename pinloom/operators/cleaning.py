@@ -102,3 +102,22 @@ def decode_values(df: DataFrame, col: str = "value", keep: Iterable[str] = ("top
     """
     parsed = df.select(*keep, decode_record(F.col(col), RAW_SCHEMA).alias("_record"))
     return flatten_struct(parsed, "_record")
+
+
+def decode_json(df: DataFrame, col: str = "value", schema=RAW_SCHEMA, keep: Iterable[str] = ()) -> DataFrame:
+    """Parse JSON text column ``col`` against ``schema`` into top-level columns, keeping every row."""
+    parsed = df.select(*keep, decode_record(F.col(col), schema).alias("_record"))
+    return flatten_struct(parsed, "_record")
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] = ()) -> DataFrame:
+    """Print the first ``n`` rows (by ``order_by`` when given) and the schema; return those rows.
+
+    With an order this plans as a top-k: each task keeps its ``n`` smallest
+    rows, so the table is neither sorted nor shuffled as a whole.
+    """
+    order = list(order_by)
+    head = (df.orderBy(*order) if order else df).limit(n)
+    head.show(n, truncate=40)
+    head.printSchema()
+    return head

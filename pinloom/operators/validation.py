@@ -94,3 +94,13 @@ def check_contract(df: DataFrame, text: str | Column) -> DataFrame:
     out = staged.withColumns({"errors": errors, "record": F.struct(*values)})
     out = out.withColumn("accepted", F.size("errors") == 0)
     return out.drop(*[c for c in out.columns if c.startswith("_cc_")])
+
+
+def validate_records(df: DataFrame, col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Split rows into accepted (with the normalised ``record``) and rejected (with ``errors``).
+
+    The checked rows feed both outputs, so persist ``df`` (or the result of
+    ``check_contract``) first when both are written.
+    """
+    checked = check_contract(df, col)
+    return checked.where("accepted").drop("errors"), checked.where("NOT accepted").drop("record")

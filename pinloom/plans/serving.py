@@ -121,6 +121,17 @@ def _archive_load(spark: SparkSession, archive: DataFrame, table: KeyedTable, ba
     parsed.unpersist()
 
 
+def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable) -> DataFrame:
+    """Load archive objects ``(path, modified, size, body)`` into ``table``; return the table after.
+
+    Creates the table when missing, quarantines corrupt objects and invalid
+    keys under the table's folder, and upserts the newest record per key.
+    """
+    table.ensure()
+    _archive_load(spark, archive, table, table.next_batch())
+    return table.current()
+
+
 def refresh_serving_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rescan the whole archive, clean it and upsert it into the serving table.
 
@@ -129,9 +140,7 @@ def refresh_serving_table(spark: SparkSession, folder: str, target: str | None =
     ``target/quarantine``. Running it again leaves the table unchanged.
     """
     table = serving_table(spark, folder, target, "refresh_serving_table")
-    table.ensure()
-    _archive_load(spark, pin_archive(spark, folder), table, table.next_batch())
-    return table.current()
+    return refresh_table(spark, pin_archive(spark, folder), table)
 
 
 def incremental_refresh(

@@ -182,18 +182,27 @@ REQUEST_VERSION = T.StructType(
 )
 
 
+def ingest_job(requests: DataFrame, topic: TopicSink, archive: ObjectArchive, quarantine: str, batch: int) -> None:
+    """Validate one batch of intake requests, publish the accepted, quarantine the rest, archive them.
+
+    Each output is written as batch ``batch`` and replaced when the batch is
+    run again, so a retried batch neither loses nor repeats requests.
+    """
+    validated = validate_requests(requests).persist()
+    try:
+        rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
+        append_quarantine(rejected, quarantine, batch)
+        publish(accepted_messages(validated), topic, "value", "timestamp", batch=batch)
+        archive.store(request_archive_rows(validated), batch)
+    finally:
+        validated.unpersist()
+
+
 def ingest_batch(topic: TopicSink, archive: ObjectArchive, quarantine: str):
     """A ``foreachBatch`` function over intake requests."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_requests(batch).persist()
-        try:
-            rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
-            append_quarantine(rejected, quarantine, batch_id)
-            publish(accepted_messages(validated), topic, "value", "timestamp", batch=batch_id)
-            archive.store(request_archive_rows(validated), batch_id)
-        finally:
-            validated.unpersist()
+        ingest_job(batch, topic, archive, quarantine, batch_id)
 
     return run
 

@@ -86,3 +86,21 @@ class ObjectArchive:
     def quarantine(self) -> DataFrame | None:
         q = f"{self.root}/quarantine"
         return self.spark.read.parquet(q) if path_exists(self.spark, q) else None
+
+
+def archive_records(
+    df: DataFrame, root: str, key: str | Column, order_by: Sequence[str], body: str | Column = "value", batch: int = 0
+) -> ObjectArchive:
+    """Store each row's ``body`` text as the object named by ``key``; the greatest ``order_by`` wins a name.
+
+    Rows with a NULL name are quarantined. Returns the archive, whose
+    ``contents()`` lists what it holds.
+    """
+    spark = df.sparkSession
+    key_col = F.col(key) if isinstance(key, str) else key
+    body_col = F.col(body) if isinstance(body, str) else body
+    version = T.StructType([df.schema[c] for c in order_by])
+    archive = ObjectArchive(spark, root, version)
+    rows = df.select(key_col.cast("string").alias("path"), body_col.cast("string").alias("body"), *order_by)
+    archive.store(rows, batch)
+    return archive

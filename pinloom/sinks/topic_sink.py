@@ -21,6 +21,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinloom.functions.json import encode_json
+from pinloom.schema import RECORD_FIELDS
+
 _BATCH_SHIFT = 44
 
 # Name of the topic raw pin records are published to.
@@ -48,6 +51,14 @@ class TopicSink:
         return TopicSink("files", topic, folder=folder.rstrip("/"), partitions=partitions)
 
 
+def publish_records(df: DataFrame, sink: TopicSink, batch: int = 0, timestamp: Column | str | None = None) -> None:
+    """Append each row's eleven record fields to the topic as one unkeyed ASCII JSON message."""
+    cols = [encode_json(*RECORD_FIELDS).alias("_value")]
+    if timestamp is not None:
+        cols.append((F.col(timestamp) if isinstance(timestamp, str) else timestamp).alias("_ts"))
+    publish(df.select(*cols), sink, "_value", "_ts" if timestamp is not None else None, batch)
+
+
 def publish(df: DataFrame, sink: TopicSink, value: Column | str, timestamp: Column | str | None, batch: int) -> None:
     """Append one unkeyed message per row of ``df`` to the topic.
 

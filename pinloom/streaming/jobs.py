@@ -32,6 +32,7 @@ from pinloom.streaming.running import (
     running_category_avg_followers,
     running_category_counts,
     running_category_stats,
+    running_aggregates,
     running_distinct_category_counts,
     running_max_follower_count,
 )
@@ -73,6 +74,46 @@ def start_update_log(aggregate: DataFrame, log: UpdateLog, checkpoint: str, trig
     return _start(writer, checkpoint, trigger)
 
 
+def write_stream(
+    df: DataFrame,
+    sink: str = "console",
+    mode: str = "update",
+    checkpoint: str | None = None,
+    trigger: dict = AVAILABLE_NOW,
+    path: str | None = None,
+    **options: str,
+) -> StreamingQuery:
+    """Start ``df`` into a built-in sink (``console``, ``parquet``, ``json``, ``kafka``, ...).
+
+    File sinks need ``path`` and append mode; every sink gets its own
+    ``checkpoint`` so the query resumes where it stopped.
+    """
+    writer = df.writeStream.format(sink).outputMode(mode).options(**options)
+    if path is not None:
+        writer = writer.option("path", path)
+    if checkpoint is not None:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
+
+
+def start_outputs(
+    outputs: dict[str, tuple[DataFrame, UpdateLog | str]], checkpoint_root: str, trigger: dict = AVAILABLE_NOW
+) -> dict[str, StreamingQuery]:
+    """Start every output as its own query with its own checkpoint, before waiting on any.
+
+    An output is ``(stream, sink)`` where the sink is an ``UpdateLog`` (for a
+    running aggregate, update mode) or a folder (append-mode Parquet).
+    """
+    queries = {}
+    for name, (df, sink) in outputs.items():
+        checkpoint = f"{checkpoint_root.rstrip('/')}/{name}"
+        if isinstance(sink, UpdateLog):
+            queries[name] = start_update_log(df, sink, checkpoint, trigger)
+        else:
+            queries[name] = write_stream(df, "parquet", "append", checkpoint, trigger, path=sink)
+    return queries
+
+
 @dataclass
 class FanOut:
     """The four outputs of the stream job and their queries."""
@@ -101,17 +142,24 @@ def start_fanout(
     counts = UpdateLog(spark, f"{root}/counts", ["category"])
     max_count = UpdateLog(spark, f"{root}/max_follower_count")
     averages = UpdateLog(spark, f"{root}/averages", ["category"])
-    queries = [
-        start_clean_records(src(), f"{root}/clean", f"{root}/checkpoints/clean", trigger),
-        start_update_log(running_category_counts(decoded(src())), counts, f"{root}/checkpoints/counts", trigger),
-        start_update_log(running_max_follower_count(stream_cleaned(src())), max_count, f"{root}/checkpoints/max", trigger),
-        start_update_log(
-            running_category_avg_followers(stream_cleaned(src())), averages, f"{root}/checkpoints/averages", trigger
-        ),
-    ]
+    aggregates = running_aggregates(stream_cleaned(src()))
+    outputs = {
+        "clean": (stream_cleaned(src()).drop("timestamp"), f"{root}/clean"),
+        "counts": (running_category_counts(decoded(src())), counts),
+        "max": (aggregates["max_follower_count"], max_count),
+        "averages": (aggregates["category_avg_followers"], averages),
+    }
+    queries = list(start_outputs(outputs, f"{root}/checkpoints", trigger).values())
     return FanOut(f"{root}/clean", counts, max_count, averages, queries)
 
 
+def stream_job(
+    spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
+) -> FanOut:
+    """Read, parse and clean the topic continuously, emitting clean rows and the running aggregates."""
+    return start_fanout(spark, source, root, trigger, max_per_trigger)
+
+
 def start_running_updates(
     spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
 ) -> tuple[UpdateLog, UpdateLog, list[StreamingQuery]]:

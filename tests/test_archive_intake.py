@@ -107,9 +107,9 @@ def test_compact_archive_rewrites_only_its_days(spark, odd, tmp_path):
     A.compact_archive(spark, odd, target)
     before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "compact" / "records").iterdir() if p.is_dir()}
     from pinloom.sinks.archive_store import write_partitioned_records
-    from pinloom.sources.archive import archive_records
+    from pinloom.sources.archive import readable_records
 
-    recs = archive_records(spark.read.parquet(f"{odd}/pin_archive.parquet"))
+    recs = readable_records(spark.read.parquet(f"{odd}/pin_archive.parquet"))
     one_day = recs.select("ingest_date").distinct().orderBy("ingest_date").first()[0]
     write_partitioned_records(spark, recs.where(recs.ingest_date == one_day), f"{target}/records").count()
     after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "compact" / "records").iterdir() if p.is_dir()}
