@@ -29,7 +29,6 @@ from pinloom.sinks.object_archive import ObjectArchive
 from pinloom.sources.topic import TopicSource, stream_topic
 from pinloom.streaming.running import (
     UpdateLog,
-    running_category_avg_followers,
     running_category_counts,
     running_category_stats,
     running_aggregates,
