@@ -18,10 +18,15 @@ from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import PIN_MESSAGES, PIN_REQUESTS, PIN_TABLE, table_path
-from pinloom.sources.topic import TopicSource
+from pinloom.sources.topic import TopicSource, stream_topic
 from pinloom.storage import run_folder
 from pinloom.streaming import jobs
-from pinloom.streaming.running import UpdateLog
+from pinloom.streaming.running import (
+    UpdateLog,
+    running_category_avg_followers,
+    running_category_counts,
+    running_max_follower_count,
+)
 
 CLEAN_COLUMNS = [*MESSAGE_ID, *RECORD_FIELDS]
 
@@ -39,7 +44,7 @@ def stream_clean_records(spark: SparkSession, folder: str, root: str | None = No
     """Every delivered message parsed and stream-cleaned, as the stream's file sink holds it."""
     root = root or run_folder(spark, "stream_clean_records")
     jobs.start_clean_records(
-        jobs.stream_topic(spark, dataset_topic(folder)), f"{root}/clean", f"{root}/checkpoints/clean"
+        stream_topic(spark, dataset_topic(folder)), f"{root}/clean", f"{root}/checkpoints/clean"
     ).awaitTermination()
     return spark.read.parquet(f"{root}/clean").select(*CLEAN_COLUMNS)
 
@@ -52,7 +57,7 @@ def stream_category_counts(spark: SparkSession, folder: str, root: str | None =
     """Running count of delivered messages per category, after the topic is drained."""
     root = root or run_folder(spark, "stream_category_counts")
     log = UpdateLog(spark, f"{root}/counts", ["category"])
-    agg = jobs.running_category_counts(jobs.decoded(jobs.stream_topic(spark, dataset_topic(folder))))
+    agg = running_category_counts(jobs.decoded(stream_topic(spark, dataset_topic(folder))))
     jobs.start_update_log(agg, log, f"{root}/checkpoints/counts").awaitTermination()
     return _update_state(spark, log, "category string, n bigint")
 
@@ -69,7 +74,7 @@ def stream_max_follower_count(spark: SparkSession, folder: str, root: str | None
     """Running largest cleaned follower count."""
     root = root or run_folder(spark, "stream_max_follower_count")
     log = UpdateLog(spark, f"{root}/max_follower_count")
-    agg = jobs.running_max_follower_count(jobs.stream_cleaned(jobs.stream_topic(spark, dataset_topic(folder))))
+    agg = running_max_follower_count(jobs.stream_cleaned(stream_topic(spark, dataset_topic(folder))))
     jobs.start_update_log(agg, log, f"{root}/checkpoints/max").awaitTermination()
     state = log.state()
     if state is None:
@@ -81,7 +86,7 @@ def stream_category_avg_followers(spark: SparkSession, folder: str, root: str |
     """Running mean cleaned follower count per category."""
     root = root or run_folder(spark, "stream_category_avg_followers")
     log = UpdateLog(spark, f"{root}/averages", ["category"])
-    agg = jobs.running_category_avg_followers(jobs.stream_cleaned(jobs.stream_topic(spark, dataset_topic(folder))))
+    agg = running_category_avg_followers(jobs.stream_cleaned(stream_topic(spark, dataset_topic(folder))))
     jobs.start_update_log(agg, log, f"{root}/checkpoints/averages").awaitTermination()
     return _update_state(spark, log, "category string, avg_follower_count double")
 
