@@ -72,3 +72,20 @@ def test_json_objects_and_archive_records(spark, tmp_path):
     archive = P.archive_records(msgs, str(tmp_path / "arch"), "k", ["o"])
     assert {tuple(r) for r in archive.contents().select("path", "body").collect()} == {("k1", "v2"), ("k2", "v3")}
     assert archive.quarantine().count() == 1
+
+
+def test_connector_options():
+    from pinloom.sinks.archive_store import object_store_uri
+    from pinloom.sinks.cassandra import CassandraTable
+    from pinloom.sources.topic import TopicSource
+
+    t = CassandraTable("serving", "pins", "pin_table")
+    stmt = t.create_statement()
+    assert stmt.startswith("CREATE TABLE IF NOT EXISTS serving.pins.pin_table (")
+    assert "`follower_count` bigint" in stmt and "PARTITIONED BY (`unique_id`)" in stmt
+    assert t.write_options() == {"keyspace": "pins", "table": "pin_table"}
+    k = TopicSource.kafka("broker:9092", "pins.raw.v1")
+    assert k.options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "pins.raw.v1"}
+    assert object_store_uri("/data/a") == "file:///data/a"
+    assert object_store_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert object_store_uri("hdfs://nn/a") == "hdfs://nn/a"
