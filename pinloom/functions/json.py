@@ -16,6 +16,7 @@ from pinloom.schema import RAW_SCHEMA, RECORD_FIELDS
 # Options of every JSON text we write: nulls are written out and the text is ASCII.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
