@@ -13,6 +13,7 @@ from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_requests
 from pinloom.storage import run_folder
 
+
 def validate_requests(df: DataFrame) -> DataFrame:
     """Requests with ``accepted``, ``errors`` and the normalised ``record``; content_type is ignored."""
     return check_contract(df, "body")
