@@ -16,10 +16,11 @@ from pinloom.functions.json import encode_json
 from pinloom.functions.keys import is_valid_key, key_problem, pin_key, utc_date
 from pinloom.operators import aggregates as agg
 from pinloom.operators.cleaning import batch_rule, blank_to_null, clean_batch
-from pinloom.operators.keyed import latest_by_key
+from pinloom.operators.keyed import distinct_messages, latest_by_key
+from pinloom.plans.messages import message_keys
 from pinloom.schema import RECORD_FIELDS, STRING_FIELDS
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
-from pinloom.sources.tables import pin_records
+from pinloom.sources.tables import pin_messages, pin_records
 from pinloom.storage import run_folder
 
 RAW_COLUMNS = ("seq", "ingest_ts", *RECORD_FIELDS)
@@ -401,3 +402,26 @@ SELECT column_name, raw_nulls, raw_blanks, clean_nulls FROM (
     (SELECT count(*) FROM clean WHERE {c} IS NULL) AS clean_nulls"""
     for c in RECORD_FIELDS
 ) + "\n)"
+
+
+def hot_pin_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pin: landed rows and distinct topic messages, and each as a share of its table.
+
+    Pins are non-NULL unique_ids in lower case, valid or not. A pin with a large
+    share skews every job keyed by pin; this report finds such keys before they
+    hurt. Totals are two scalar aggregates, so no row is paired with a total.
+    """
+    records = pin_records(spark, folder).select(pin_key("unique_id").alias("unique_id"))
+    messages = message_keys(distinct_messages(pin_messages(spark, folder))).select(pin_key("unique_id").alias("unique_id"))
+    total_records = records.count()
+    total_messages = messages.count()
+    per_record = records.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("n_records"))
+    per_message = messages.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("n_messages"))
+    both = per_record.join(per_message, "unique_id", "full").fillna(0, ["n_records", "n_messages"])
+    return both.select(
+        "unique_id",
+        "n_records",
+        "n_messages",
+        (F.col("n_records") / F.lit(max(total_records, 1))).alias("record_share"),
+        (F.col("n_messages") / F.lit(max(total_messages, 1))).alias("message_share"),
+    )

@@ -89,3 +89,33 @@ def test_connector_options():
     assert object_store_uri("/data/a") == "file:///data/a"
     assert object_store_uri("s3a://bucket/a") == "s3://bucket/a"
     assert object_store_uri("hdfs://nn/a") == "hdfs://nn/a"
+
+
+def test_hot_pin_share(spark, odd):
+    from collections import Counter
+
+    from pinloom.plans import messages as M
+    from pinloom.plans import records as R
+
+    recs = [r[0] for r in spark.read.parquet(f"{odd}/pin_records.parquet").select("unique_id").collect()]
+    msgs = [r[0] for r in M.decode_topic_values(spark, odd).select("unique_id").collect()]
+    rc = Counter(u.lower() for u in recs if u is not None)
+    mc = Counter(u.lower() for u in msgs if u is not None)
+    got = {r["unique_id"]: r for r in R.hot_pin_share(spark, odd).collect()}
+    assert set(got) == set(rc) | set(mc)
+    for pin, r in got.items():
+        assert (r["n_records"], r["n_messages"]) == (rc[pin], mc[pin])
+        assert abs(r["record_share"] - rc[pin] / len(recs)) < 1e-12
+        assert abs(r["message_share"] - mc[pin] / len(msgs)) < 1e-12
+    top = max(got.values(), key=lambda r: r["n_records"])
+    assert top["record_share"] > 0.05
+
+
+def test_command_line(spark, sf001, tmp_path):
+    from pinloom import cli
+
+    assert "category_summary" in cli.jobs() and "refresh_serving_table" in cli.jobs()
+    assert "serving_table" not in cli.jobs()
+    out = str(tmp_path / "out")
+    cli.main(["category_summary", sf001, out])
+    assert spark.read.parquet(out).columns == ["category", "n", "avg_follower_count", "max_follower_count"]
