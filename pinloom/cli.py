@@ -3,8 +3,8 @@
     spark-submit --py-files pinloom.zip pinloom/cli.py JOB DATASET_FOLDER OUTPUT [--format parquet] [--show N]
 
 JOB is the name of a job in ``pinloom.plans`` (for example ``category_summary``
-or ``refresh_serving_table``). The result is written to OUTPUT (replacing what
-is there) in the given format; ``--show`` also prints the first N rows.
+or ``refresh_serving_table``). The result is written to OUTPUT, which must not
+exist yet, in the given format; ``--show`` also prints the first N rows.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"pinloom-{args.job}").getOrCreate()
     result = jobs()[args.job](spark, args.folder)
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.mode("errorifexists").format(args.format).save(args.output)
     if args.show:
         spark.read.format(args.format).load(args.output).show(args.show, truncate=60)
 
