@@ -185,6 +185,7 @@ def start_running_updates(
 def start_distinct_counts(
     spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
 ) -> tuple[UpdateLog, StreamingQuery]:
+    """Messages per category, each position counted once, as a running update log."""
     log = UpdateLog(spark, f"{root}/distinct_counts", ["category"])
     agg = running_distinct_category_counts(decoded(stream_topic(spark, source, max_per_trigger)))
     return log, start_update_log(agg, log, f"{root}/checkpoints/distinct_counts", trigger)
