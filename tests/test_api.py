@@ -119,3 +119,24 @@ def test_command_line(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["category_summary", sf001, out])
     assert spark.read.parquet(out).columns == ["category", "n", "avg_follower_count", "max_follower_count"]
+
+
+def test_file_topic_round_trip(spark, odd, tmp_path):
+    from pinloom.streaming import jobs
+    from pinloom.streaming.running import UpdateLog
+
+    records = spark.read.parquet(f"{odd}/pin_records.parquet")
+    sink = TopicSink.files(str(tmp_path / "topic"), "t")
+    half = records.where("seq % 2 = 0")
+    P.publish_records(half, sink, batch=0)
+    P.publish_records(records.where("seq % 2 = 1"), sink, batch=1)
+    source = TopicSource.files(str(tmp_path / "topic"))
+    topic = P.read_topic(spark, source)
+    assert topic.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    assert topic.count() == records.count()
+    assert topic.select("partition", "offset").distinct().count() == records.count()
+    log = UpdateLog(spark, str(tmp_path / "counts"), ["category"])
+    counts = jobs.running_category_counts(jobs.decoded(P.stream_topic(spark, source)))
+    jobs.start_update_log(counts, log, str(tmp_path / "cp")).awaitTermination()
+    want = {tuple(r) for r in records.groupBy("category").count().collect()}
+    assert {tuple(r) for r in log.state().collect()} == want
