@@ -19,16 +19,17 @@ def latest_by_key(
 
     ``order_by`` must order rows of one key totally (for example a unique
     sequence number, or timestamp then partition then offset). Implemented as
-    ``max_by`` over a struct, an aggregate Spark runs in two phases: each task
-    keeps one candidate per key before the shuffle, so a key that holds a third
-    of all rows moves one row per task, not all of its rows. Columns keep their
-    order.
+    ``max`` over a struct that leads with the ordering fields, an aggregate
+    Spark runs in two phases: each task keeps one candidate per key before the
+    shuffle, so a key that holds a third of all rows moves one row per task,
+    not all of its rows. Columns keep their order.
     """
     keys = [key] if isinstance(key, str) else list(key)
     values = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_latest"))
-    return best.select(*keys, "_latest.*").select(*df.columns)
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    packed = F.struct(*[c.alias(f"_order{i}") for i, c in enumerate(order)], *[F.col(v) for v in values])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
+    return best.select(*keys, *[F.col("_latest")[v].alias(v) for v in values]).select(*df.columns)
 
 
 def distinct_messages(df: DataFrame, id_cols: Sequence[str] = MESSAGE_ID) -> DataFrame:

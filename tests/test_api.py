@@ -123,7 +123,7 @@ def test_command_line(spark, sf001, tmp_path):
 
 def test_file_topic_round_trip(spark, odd, tmp_path):
     from pinloom.streaming import jobs
-    from pinloom.streaming.running import UpdateLog
+    from pinloom.streaming.running import UpdateLog, running_category_counts
 
     records = spark.read.parquet(f"{odd}/pin_records.parquet")
     sink = TopicSink.files(str(tmp_path / "topic"), "t")
@@ -136,7 +136,7 @@ def test_file_topic_round_trip(spark, odd, tmp_path):
     assert topic.count() == records.count()
     assert topic.select("partition", "offset").distinct().count() == records.count()
     log = UpdateLog(spark, str(tmp_path / "counts"), ["category"])
-    counts = jobs.running_category_counts(jobs.decoded(P.stream_topic(spark, source)))
+    counts = running_category_counts(jobs.decoded(P.stream_topic(spark, source)))
     jobs.start_update_log(counts, log, str(tmp_path / "cp")).awaitTermination()
     want = {tuple(r) for r in records.groupBy("category").count().collect()}
     assert {tuple(r) for r in log.state().collect()} == want

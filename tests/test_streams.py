@@ -16,7 +16,13 @@ from pinloom.sinks.keyed_table import KeyedTable
 from pinloom.sinks.object_archive import ObjectArchive
 from pinloom.sources.topic import TopicSource
 from pinloom.streaming import jobs
-from pinloom.streaming.running import UpdateLog
+from pinloom.streaming.running import (
+    UpdateLog,
+    running_category_avg_followers,
+    running_category_counts,
+    running_distinct_category_counts,
+    running_max_follower_count,
+)
 from tests.compare import assert_same_rows, rows_of
 
 COLS = [f.name for f in SERVING_SCHEMA.fields]
@@ -70,13 +76,13 @@ def test_running_aggregates_survive_restart(spark, odd, topic, tmp_path):
             return jobs.stream_topic(spark, source, max_per_trigger=1)
 
         qs = [
-            jobs.start_update_log(jobs.running_category_counts(jobs.decoded(src())), logs["counts"], f"{root}/cp/counts"),
+            jobs.start_update_log(running_category_counts(jobs.decoded(src())), logs["counts"], f"{root}/cp/counts"),
             jobs.start_update_log(
-                jobs.running_distinct_category_counts(jobs.decoded(src())), logs["distinct"], f"{root}/cp/distinct"
+                running_distinct_category_counts(jobs.decoded(src())), logs["distinct"], f"{root}/cp/distinct"
             ),
-            jobs.start_update_log(jobs.running_max_follower_count(jobs.stream_cleaned(src())), logs["max"], f"{root}/cp/max"),
+            jobs.start_update_log(running_max_follower_count(jobs.stream_cleaned(src())), logs["max"], f"{root}/cp/max"),
             jobs.start_update_log(
-                jobs.running_category_avg_followers(jobs.stream_cleaned(src())), logs["avg"], f"{root}/cp/avg"
+                running_category_avg_followers(jobs.stream_cleaned(src())), logs["avg"], f"{root}/cp/avg"
             ),
             jobs.start_clean_records(src(), f"{root}/clean", f"{root}/cp/clean"),
         ]
