@@ -9,9 +9,10 @@ optional sign and digits (``"7"`` passes; ``1.5``, ``2.0``, ``true``,
 
 The check runs in a few stacked projections, each computing its values once
 per row: the text is parsed once as a variant (which also rejects repeated
-names and, wrapped in brackets, trailing or concatenated content) and once
-as plain text fields (to see whether a number was written with a fraction);
-every later step reads those columns instead of parsing again.
+names and, sealed inside an array with its own hash, any trailing or
+concatenated content) and once as plain text fields (to see whether a number
+was written with a fraction); every later step reads those columns instead of
+parsing again.
 """
 
 from __future__ import annotations
@@ -49,19 +50,26 @@ def check_contract(df: DataFrame, text: str | Column) -> DataFrame:
     ``decimal(38,0)``; it is meaningful only when ``accepted``.
     """
     text_col = (F.col(text) if isinstance(text, str) else text).cast("string")
+    # The text is parsed as the first element of an array whose second element
+    # is the text's own hash. Concatenated or trailing content then either
+    # breaks the parse or leaves element 1 different from the hash, so only a
+    # text that is exactly one JSON value passes.
+    seal = F.xxhash64(text_col)
     staged = df.withColumns(
         {
-            "_cc_doc": F.try_parse_json(F.concat(F.lit("["), text_col, F.lit("]"))),
+            "_cc_doc": F.try_parse_json(F.concat(F.lit("["), text_col, F.lit(","), seal.cast("string"), F.lit("]"))),
+            "_cc_seal": seal,
             "_cc_ints": F.from_json(text_col, _INTEGER_TEXT),
         }
     )
     staged = staged.withColumns(
         {
             "_cc_obj": F.try_variant_get("_cc_doc", "$[0]", "variant"),
-            "_cc_shape": F.schema_of_variant("_cc_doc"),
-            "_cc_more": F.try_variant_get("_cc_doc", "$[1]", "variant").isNotNull(),
+            "_cc_sealed": F.coalesce(F.try_variant_get("_cc_doc", "$[1]", "bigint") == F.col("_cc_seal"), F.lit(False))
+            & F.try_variant_get("_cc_doc", "$[2]", "variant").isNull(),
         }
     )
+    staged = staged.withColumn("_cc_shape", F.schema_of_variant("_cc_obj"))
     staged = staged.withColumns({f"_cc_f_{f}": F.try_variant_get("_cc_obj", f"$.{f}", "variant") for f in RECORD_FIELDS})
     staged = staged.withColumns(
         {
@@ -88,7 +96,7 @@ def check_contract(df: DataFrame, text: str | Column) -> DataFrame:
         for f in RECORD_FIELDS
     ]
     values = [_c(f"_cc_v_{f}").alias(f) for f in RECORD_FIELDS]
-    is_object = F.coalesce(_c("_cc_shape").startswith("ARRAY<OBJECT"), F.lit(False)) & ~_c("_cc_more")
+    is_object = F.coalesce(_c("_cc_shape").startswith("OBJECT"), F.lit(False)) & _c("_cc_sealed")
     field_errors = F.filter(F.array(*reasons), lambda e: e.isNotNull())
     errors = F.when(is_object, field_errors).otherwise(F.array(F.lit("malformed")))
     out = staged.withColumns({"errors": errors, "record": F.struct(*values)})
