@@ -107,18 +107,19 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _archive_load(spark: SparkSession, archive: DataFrame, table: KeyedTable, batch: int) -> None:
     """Parse, clean, quarantine and upsert archive objects as load ``batch``.
 
-    The parsed objects feed two writes (quarantine and upsert), so they are
-    persisted for the duration of the load rather than parsed twice.
+    The quarantine and the upsert are two writes, and each parses the
+    objects itself rather than sharing a cached copy: over a whole archive a
+    second JSON pass costs less than caching every parsed record, and the
+    quarantine pass reads only the key field (Spark prunes the parse to it).
     """
-    parsed = parse_archive_objects(archive, keep=("path", "modified")).persist()
+    parsed = parse_archive_objects(archive, keep=("path", "modified"))
     corrupt = parsed.where("corrupt").select("path", "modified", F.lit("corrupt").alias("reason"))
-    records = clean_batch(parsed.where(~F.col("corrupt")))
-    records = records.withColumn("reason", key_problem(KEY))
-    bad_keys = records.where(F.col("reason").isNotNull()).select("path", "modified", "reason")
+    keyed = parsed.where(~F.col("corrupt")).select("path", "modified", key_problem(KEY).alias("reason"))
+    bad_keys = keyed.where(F.col("reason").isNotNull())
     append_quarantine(corrupt.unionByName(bad_keys), f"{table.path}/quarantine", batch)
-    valid = records.where(F.col("reason").isNull()).withColumn(KEY, pin_key(KEY))
+    records = clean_batch(parsed.where(~F.col("corrupt")))
+    valid = records.where(key_problem(KEY).isNull()).withColumn(KEY, pin_key(KEY))
     table.upsert(valid, ["modified", "path", "position"], batch=batch)
-    parsed.unpersist()
 
 
 def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable) -> DataFrame:
