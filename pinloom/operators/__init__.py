@@ -1,0 +1 @@
+"""DataFrame operators: cleaning profiles, the record contract, grouped summaries, keyed reductions."""

@@ -1,0 +1 @@
+"""Sinks: the keyed serving table, the object archive, JSON Lines compaction, the topic, quarantines."""
