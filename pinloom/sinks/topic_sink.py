@@ -11,7 +11,8 @@ batch numbers its own. A message's offset is ``(N << 44) + id`` where ``id``
 is Spark's ``monotonically_increasing_id`` (task number in the upper bits,
 row number in the lower 33). Offsets are unique within a topic partition and
 grow from batch to batch, with gaps, as Kafka's may. The partition is the
-task number modulo the topic's partition count.
+task number modulo the topic's partition count. The scheme holds for up to
+2^19 appends of up to 2^10 tasks each; a long-lived topic belongs in Kafka.
 """
 
 from __future__ import annotations
