@@ -176,3 +176,24 @@ def test_publish_accepted_requests(spark, odd, tmp_path):
     assert topic.select("partition", "offset").distinct().count() == len(accepted)
     quarantine = spark.read.parquet(f"{target}/quarantine")
     assert quarantine.count() == len(reqs) - len(accepted)
+
+
+def test_ingest_end_to_end(spark, odd, tmp_path):
+    from pinloom.plans import streams as ST
+
+    winners: dict = {}
+    for r in _requests(spark, odd):
+        if brute.contract_errors(r["body"]):
+            continue
+        rec = brute.normalised_record(r["body"])
+        path = f"{rec['index']}_{_utc_day(r['received_at']).isoformat()}.json"
+        rank = (r["received_at"], r["request_id"])
+        if path not in winners or rank > winners[path][0]:
+            winners[path] = (rank, r["request_id"], rec)
+    got = {r["path"]: r for r in ST.ingest_end_to_end(spark, odd, str(tmp_path / "ingest")).collect()}
+    assert set(got) == set(winners)
+    for path, (_, request_id, rec) in winners.items():
+        assert got[path]["request_id"] == request_id
+        assert json.loads(got[path]["body"]) == rec
+    objects = {p.name for p in (tmp_path / "ingest" / "archive" / "objects").iterdir()}
+    assert objects == set(winners)
