@@ -103,3 +103,19 @@ def test_summary_reads_only_needed_columns(spark, odd):
     plan = R.category_summary(spark, odd)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<category:string,follower_count:string>" in scan
+
+
+def test_keyed_reductions_run_in_two_phases(spark):
+    from pinloom.operators.aggregates import summarize_by
+    from pinloom.operators.keyed import latest_by_key
+
+    # Made-up skewed rows: one key holds a third of them.
+    df = spark.range(0, 3000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS k", "id AS seq", "id * 2 AS v")
+    for out in (latest_by_key(df, "k", ["seq"]), summarize_by(df, "k", "v")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        lines = [ln for ln in plan.splitlines() if "Aggregate" in ln or "Exchange" in ln]
+        kinds = ["exchange" if "Exchange" in ln else ("partial" if "partial_" in ln else "final") for ln in lines]
+        # Printed top-down: final aggregate, the shuffle, then the partial aggregate below it.
+        assert kinds[:3] == ["final", "exchange", "partial"], lines
+    rows = {r["k"]: r["seq"] for r in latest_by_key(df, "k", ["seq"]).collect()}
+    assert rows[0] == 2997 and len(rows) == 2001
