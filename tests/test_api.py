@@ -52,7 +52,7 @@ def test_publish_then_read_topic(spark, odd, tmp_path):
 def test_keyed_table_helpers(spark, odd, tmp_path):
     table = P.ensure_table(spark, str(tmp_path / "t"), base=f"{odd}/pin_table.parquet")
     first = spark.read.parquet(f"{odd}/pin_table.parquet").limit(3).withColumn("title", F.lit("changed")).withColumn("seq", F.lit(1))
-    after = P.upsert_table(first, table, ["seq"])
+    after = P.upsert_table(first, table, order_by=["seq"])
     changed = after.where(F.col("title") == "changed").count()
     assert changed == 3 and after.count() == spark.read.parquet(f"{odd}/pin_table.parquet").count()
 
