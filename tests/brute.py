@@ -91,3 +91,59 @@ def decode_fields(text, bits=32):
         else:
             out[f] = "?"
     return out
+
+
+SUFFIX = {"k": 1_000, "M": 1_000_000, "B": 1_000_000_000}
+
+
+def count_rule(text):
+    """The follower-count rule."""
+    if text is None:
+        return None
+    if text and text[-1] in SUFFIX:
+        factor, rest = SUFFIX[text[-1]], text.replace(text[-1], "")
+    else:
+        factor, rest = 1, text.replace(" ", "")
+    rest = re.sub(r"^\s+|\s+$", "", rest)
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", rest):
+        return None
+    whole = re.match(r"[+-]?([0-9]*)", rest).group(1) or "0"
+    value = int(whole) * (-1 if rest.startswith("-") else 1)
+    if not -(2**31) <= value <= 2**31 - 1:
+        return None
+    return value * factor
+
+
+def save_rule(text):
+    if text is None or not text.startswith("Local save in"):
+        return None
+    return text.replace("Local save in ", "")
+
+
+def int32(v):
+    return v if v is not None and -(2**31) <= v <= 2**31 - 1 else None
+
+
+def stream_clean(rec):
+    """The streaming profile over decoded fields."""
+    out = dict(rec)
+    out["follower_count"] = count_rule(rec["follower_count"])
+    out["save_location"] = save_rule(rec["save_location"])
+    out["downloaded"] = None if rec["downloaded"] is None else rec["downloaded"] != 0
+    out["index"] = int32(rec["index"])
+    return out
+
+
+def batch_clean(rec):
+    """The batch profile over decoded or landed fields."""
+    out = stream_clean(rec)
+    src = rec["image_src"]
+    out["image_src"] = src if src is not None and src.startswith("https") else None
+    tags = rec["tag_list"]
+    out["tag_list"] = None if tags is not None and tags.startswith("N,o, ,T,a,g,s,") else tags
+    media = rec["is_image_or_video"]
+    out["is_image_or_video"] = "multi-video" if media is not None and media.startswith("multi") else media
+    for f in ("category", "description", "image_src", "is_image_or_video", "save_location", "tag_list", "title", "unique_id"):
+        if out[f] == "":
+            out[f] = None
+    return out

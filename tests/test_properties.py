@@ -3,8 +3,6 @@ replacement in upserts, and plan shape (no Python evaluation, no shuffle in clea
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,34 +13,14 @@ from pinloom.operators.cleaning import clean_batch, clean_stream, decode_values
 from pinloom.plans import records as R
 from pinloom.schema import SERVING_SCHEMA
 from pinloom.sinks.keyed_table import KeyedTable
-
-SUFFIX = {"k": 1_000, "M": 1_000_000, "B": 1_000_000_000}
-
-
-def count_rule(text):
-    """The follower-count rule in plain Python."""
-    if text is None:
-        return None
-    if text and text[-1] in SUFFIX:
-        factor, rest = SUFFIX[text[-1]], text.replace(text[-1], "")
-    else:
-        factor, rest = 1, text.replace(" ", "")
-    rest = re.sub(r"^\s+|\s+$", "", rest)
-    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", rest):
-        return None
-    whole = re.match(r"[+-]?([0-9]*)", rest).group(1) or "0"
-    value = int(whole) * (-1 if rest.startswith("-") else 1)
-    if not -(2**31) <= value <= 2**31 - 1:
-        return None
-    return value * factor
-
+from tests import brute
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="0123456789kMBK. +-,\t", max_size=12), min_size=1, max_size=40))
 def test_count_rule_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_abbreviated_count("t")).collect()]
-    assert got == [count_rule(t) for t in texts]
+    assert got == [brute.count_rule(t) for t in texts]
 
 
 def test_summary_ignores_partitioning(spark, odd):
