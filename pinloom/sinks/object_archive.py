@@ -55,7 +55,7 @@ class ObjectArchive:
             append_quarantine(rows.where(F.col("path").isNull()), f"{self.root}/quarantine", batch)
             keyed = rows.where(F.col("path").isNotNull()).select("path", "body", *names)
             newest = latest_by_key(keyed, "path", names)
-            held = self.index_table.current(before_batch=batch)
+            held = self.index_table.current(before_batch=batch, only_keys=newest)
             held = held.select("path", F.struct(*names).alias("_held"))
             fresh = newest.join(held, "path", "left").where(
                 F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
