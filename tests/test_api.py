@@ -79,6 +79,7 @@ def test_connector_options():
     from pinloom.sinks.cassandra import CassandraTable
     from pinloom.sources.topic import TopicSource
 
+    # Made-up catalog, keyspace, broker and bucket names: only the options built from them are checked.
     t = CassandraTable("serving", "pins", "pin_table")
     stmt = t.create_statement()
     assert stmt.startswith("CREATE TABLE IF NOT EXISTS serving.pins.pin_table (")
