@@ -18,7 +18,7 @@ from pinloom.operators import aggregates as agg
 from pinloom.operators.cleaning import batch_rule, blank_to_null, clean_batch
 from pinloom.operators.keyed import distinct_messages, latest_by_key
 from pinloom.plans.messages import message_keys
-from pinloom.schema import RECORD_FIELDS, STRING_FIELDS
+from pinloom.schema import MESSAGE_ID, RECORD_FIELDS, STRING_FIELDS
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_messages, pin_records
 from pinloom.storage import run_folder
@@ -412,7 +412,8 @@ def hot_pin_share(spark: SparkSession, folder: str) -> DataFrame:
     hurt. Totals are two scalar aggregates, so no row is paired with a total.
     """
     records = pin_records(spark, folder).select(pin_key("unique_id").alias("unique_id"))
-    messages = message_keys(distinct_messages(pin_messages(spark, folder))).select(pin_key("unique_id").alias("unique_id"))
+    keyed = message_keys(pin_messages(spark, folder)).select(*MESSAGE_ID, "unique_id")
+    messages = distinct_messages(keyed).select(pin_key("unique_id").alias("unique_id"))
     total_records = records.count()
     total_messages = messages.count()
     per_record = records.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("n_records"))
