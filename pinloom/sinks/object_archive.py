@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pinloom.functions.json import JSON_WRITE_OPTIONS
+from pinloom.functions.keys import utc_date
 from pinloom.operators.keyed import latest_by_key
 from pinloom.sinks.archive_store import read_objects, write_objects
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
@@ -89,18 +91,56 @@ class ObjectArchive:
 
 
 def archive_records(
-    df: DataFrame, root: str, key: str | Column, order_by: Sequence[str], body: str | Column = "value", batch: int = 0
-) -> ObjectArchive:
-    """Store each row's ``body`` text as the object named by ``key``; the greatest ``order_by`` wins a name.
-
-    Rows with a NULL name are quarantined. Returns the archive, whose
-    ``contents()`` lists what it holds.
+    df: DataFrame,
+    root: str,
+    key: str | Column,
+    order_by: Sequence[str],
+    body: str | Column = "value",
+    batch: int = 0,
+    layout: str = "objects",
+    date_col: str | None = None,
+) -> ObjectArchive | DataFrame:
+    """Store each row's ``body`` text under the name given by ``key``; the greatest ``order_by`` wins a name.
+
+    ``layout="objects"`` keeps one object per name (rows with a NULL name are
+    quarantined) and returns the archive, whose ``contents()`` lists what it
+    holds. ``layout="partitioned"`` appends JSON Lines under
+    ``root/lines/batch=N/ingest_date=...`` (the UTC day of ``date_col``, by
+    default the first ``order_by`` column): few large files, prunable by day,
+    no per-object requests. It returns the archive as read back through
+    ``read_line_archive``, newest version per name.
     """
     spark = df.sparkSession
     key_col = F.col(key) if isinstance(key, str) else key
     body_col = F.col(body) if isinstance(body, str) else body
+    rows = df.select(key_col.cast("string").alias("path"), body_col.cast("string").alias("body"), *order_by)
+    if layout == "partitioned":
+        day = utc_date(date_col or order_by[0])
+        lines = rows.where(F.col("path").isNotNull()).withColumn("ingest_date", day)
+        (
+            lines.write.mode("overwrite")
+            .options(**JSON_WRITE_OPTIONS)
+            .partitionBy("ingest_date")
+            .json(f"{root.rstrip('/')}/lines/batch={batch}")
+        )
+        schema = T.StructType(
+            [T.StructField("path", T.StringType()), T.StructField("body", T.StringType())]
+            + [df.schema[c] for c in order_by]
+        )
+        return read_line_archive(spark, root, schema, order_by)
+    if layout != "objects":
+        raise ValueError(layout)
     version = T.StructType([df.schema[c] for c in order_by])
     archive = ObjectArchive(spark, root, version)
-    rows = df.select(key_col.cast("string").alias("path"), body_col.cast("string").alias("body"), *order_by)
     archive.store(rows, batch)
     return archive
+
+
+def read_line_archive(spark: SparkSession, root: str, schema: T.StructType, order_by: Sequence[str]) -> DataFrame:
+    """The newest version of every name in a partitioned line archive, with its day.
+
+    A filter on ``ingest_date`` prunes to the matching day folders.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("ingest_date", T.DateType())])
+    lines = spark.read.schema(full).json(f"{root.rstrip('/')}/lines/*")
+    return latest_by_key(lines, "path", [*order_by, "ingest_date"])

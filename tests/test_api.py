@@ -141,3 +141,18 @@ def test_file_topic_round_trip(spark, odd, tmp_path):
     jobs.start_update_log(counts, log, str(tmp_path / "cp")).awaitTermination()
     want = {tuple(r) for r in records.groupBy("category").count().collect()}
     assert {tuple(r) for r in log.state().collect()} == want
+
+
+def test_partitioned_archive_layout(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up messages: a name written twice on one day, another on a second day, one without a name.
+    t = dt.datetime(2024, 1, 1, 12, 0)
+    msgs = spark.createDataFrame(
+        [("k1", "v1", t), ("k1", "v2", t + dt.timedelta(hours=1)), ("k2", "v3", t + dt.timedelta(days=1)), (None, "v4", t)],
+        "k string, value string, ts timestamp",
+    )
+    out = P.archive_records(msgs, str(tmp_path / "lines"), "k", ["ts"], layout="partitioned")
+    assert {(r["path"], r["body"]) for r in out.collect()} == {("k1", "v2"), ("k2", "v3")}
+    days = sorted(p.name for p in (tmp_path / "lines" / "lines" / "batch=0").iterdir() if p.name.startswith("ingest_date="))
+    assert days == ["ingest_date=2024-01-01", "ingest_date=2024-01-02"]
