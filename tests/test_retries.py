@@ -1,4 +1,4 @@
-"""A task lost while an archive batch is computed is retried without changing the result."""
+"""Tasks lost while an archive batch is computed or written are retried without changing the result."""
 
 from __future__ import annotations
 
@@ -20,9 +20,29 @@ SCRIPT = textwrap.dedent(
     spark = (SparkSession.builder.master("local[4,3]").config("spark.ui.enabled", "false")
              .config("spark.ui.showConsoleProgress", "false").getOrCreate())
     spark.sparkContext.setLogLevel("OFF")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    import pinloom.sinks.archive_store as store
     from pinloom.sinks.object_archive import archive_records
 
     marker = os.path.join(sys.argv[2], "failed-once")
+    write_marker = os.path.join(sys.argv[2], "write-failed-once")
+    original = store._write_batches
+
+    def failing_writer(root, threads=16):
+        write = original(root, threads)
+
+        def run(batches):
+            # The first attempt of one writing task dies after its first objects are written.
+            for pdf in write(batches):
+                yield pdf
+                ctx = TaskContext.get()
+                if ctx.attemptNumber() == 0 and not os.path.exists(write_marker):
+                    open(write_marker, "w").close()
+                    raise RuntimeError("task lost while writing")
+
+        return run
+
+    store._write_batches = failing_writer
 
     def die_once(batches):
         # The first attempt of the first task fails after its rows have begun to flow.
@@ -39,7 +59,7 @@ SCRIPT = textwrap.dedent(
     flaky = rows.mapInPandas(die_once, rows.schema)
     out = archive_records(flaky, os.path.join(sys.argv[2], "archive"), "k", ["v"])
     got = sorted((r["path"], r["body"]) for r in out.contents().collect())
-    print(json.dumps({"failed": os.path.exists(marker), "rows": got}))
+    print(json.dumps({"failed": os.path.exists(marker) and os.path.exists(write_marker), "rows": got}))
     """
 )
 
