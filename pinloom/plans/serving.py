@@ -104,7 +104,7 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Refreshing from the archive.
 
 
-def _archive_load(spark: SparkSession, archive: DataFrame, table: KeyedTable, batch: int) -> None:
+def load_archive_batch(spark: SparkSession, archive: DataFrame, table: KeyedTable, batch: int) -> None:
     """Parse, clean, quarantine and upsert archive objects as load ``batch``.
 
     The quarantine and the upsert are two writes, and each parses the
@@ -129,7 +129,7 @@ def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable) ->
     keys under the table's folder, and upserts the newest record per key.
     """
     table.ensure()
-    _archive_load(spark, archive, table, table.next_batch())
+    load_archive_batch(spark, archive, table, table.next_batch())
     return table.current()
 
 
@@ -163,7 +163,7 @@ def incremental_refresh(
     if since is not None:
         archive = archive.where(F.col("modified") > F.lit(since).cast("timestamp"))
     batch = table.next_batch()
-    _archive_load(spark, archive, table, batch)
+    load_archive_batch(spark, archive, table, batch)
     mark = archive.agg(F.max("modified").alias("mark"))
     if since is not None:
         mark = mark.select(F.coalesce("mark", F.lit(since).cast("timestamp")).alias("mark"))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pinloom.plans.intake import accepted_messages, request_archive_rows, validate_requests
-from pinloom.schema import MESSAGE_ID, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
+from pinloom.plans.serving import load_archive_batch
+from pinloom.schema import ARCHIVE_SCHEMA, MESSAGE_ID, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
-from pinloom.sources.tables import PIN_MESSAGES, PIN_REQUESTS, PIN_TABLE, table_path
+from pinloom.sources.tables import PIN_ARCHIVE, PIN_MESSAGES, PIN_REQUESTS, PIN_TABLE, table_path
 from pinloom.sources.topic import TopicSource, stream_topic
 from pinloom.storage import run_folder
 from pinloom.streaming import jobs
@@ -179,6 +180,31 @@ def archive_topic_records(spark: SparkSession, folder: str, root: str | None = N
     return archive.contents().select("path", "body", "timestamp", "partition", "offset")
 
 
+def start_archive_refresh(objects: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict = jobs.AVAILABLE_NOW):
+    """Load each micro-batch of archive objects into ``table`` (a ``version``-policy keyed table).
+
+    The newest record per key by (modified, path, position) wins whichever
+    batch brings it, so the stream ends where a full refresh would.
+    """
+    writer = objects.writeStream.foreachBatch(lambda df, batch_id: load_archive_batch(df.sparkSession, df, table, batch_id))
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def stream_archive_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep the serving table current from archive objects as they are written.
+
+    A streaming replacement for rescanning the whole archive on a schedule:
+    each run loads only the objects it has not seen (tracked in its
+    checkpoint). With every object loaded the table equals a full refresh.
+    """
+    root = root or run_folder(spark, "stream_archive_refresh")
+    table = KeyedTable(spark, f"{root}/table", base=table_path(folder, PIN_TABLE), policy="version")
+    table.ensure()
+    objects = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", f"{PIN_ARCHIVE}.parquet").parquet(folder)
+    start_archive_refresh(objects, table, f"{root}/checkpoints/refresh").awaitTermination()
+    return table.current().select(*[f.name for f in SERVING_SCHEMA.fields])
+
+
 # ---------------------------------------------------------------------------
 # Intake as a stream: validate, publish, quarantine and archive each batch.
 

@@ -197,3 +197,43 @@ def test_registered_streams_resume_from_their_root(spark, sf001, tmp_path):
     root = str(tmp_path / "archive")
     first = rows_of(ST.archive_topic_records(spark, sf001, root))
     assert_same_rows(rows_of(ST.archive_topic_records(spark, sf001, root)), first)
+
+
+def test_stream_archive_refresh_equals_full_refresh(spark, odd, tmp_path):
+    from pinloom.plans import serving as S
+
+    full = rows_of(S.refresh_serving_table(spark, odd, str(tmp_path / "full")).select(*COLS))
+    assert_same_rows(rows_of(ST.stream_archive_refresh(spark, odd, str(tmp_path / "stream"))), full)
+
+
+def test_stream_archive_files(spark, tmp_path):
+    from pinloom.plans.serving import refresh_table
+    from pinloom.sources.archive import read_archive_files, stream_archive_files
+
+    folder = tmp_path / "objects"
+    folder.mkdir()
+    # Made-up archive objects for two pins; the second file holds a newer version of the first pin.
+    uid = "00000000-0000-4000-8000-00000000000a"
+    (folder / "7_2024-01-01.json").write_text(
+        '{"category": "a", "index": 7, "unique_id": "%s", "follower_count": "1k", "downloaded": 1}' % uid.upper()
+    )
+    (folder / "8_2024-01-02.json").write_text(
+        '[{"category": "b", "index": 8, "unique_id": "00000000-0000-4000-8000-00000000000b"}, '
+        '{"category": "c", "index": 7, "unique_id": "%s", "follower_count": "2k", "downloaded": 0}]' % uid
+    )
+    (folder / "9_2024-01-03.json").write_text("ping")
+    import os
+
+    os.utime(folder / "7_2024-01-01.json", (1_700_000_000, 1_700_000_000))
+    os.utime(folder / "8_2024-01-02.json", (1_700_100_000, 1_700_100_000))
+    glob = str(folder / "*.json")
+    batch_table = KeyedTable(spark, str(tmp_path / "batch"), policy="version")
+    want = rows_of(refresh_table(spark, read_archive_files(spark, glob), batch_table).select(*COLS))
+    stream_table = KeyedTable(spark, str(tmp_path / "stream"), policy="version")
+    stream_table.ensure()
+    ST.start_archive_refresh(
+        stream_archive_files(spark, glob, max_files_per_trigger=1), stream_table, str(tmp_path / "cp")
+    ).awaitTermination()
+    got = rows_of(stream_table.current().select(*COLS))
+    assert_same_rows(got, want)
+    assert {r[0]: r[1] for r in got} == {uid: "c", "00000000-0000-4000-8000-00000000000b": "b"}
