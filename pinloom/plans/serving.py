@@ -87,6 +87,20 @@ def upsert_clean_records(spark: SparkSession, folder: str, target: str | None =
     return table.current()
 
 
+def compact_serving_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the landed records into the serving table, then fold its upsert log into a new base.
+
+    Reading a keyed table resolves its log on every read; folding writes the
+    resolved table once as the base of a new table (``target/compacted``), so
+    later reads scan one snapshot. Returns the new base as written.
+    """
+    target = target or run_folder(spark, "compact_serving_table")
+    upsert_clean_records(spark, folder, f"{target}/table")
+    table = serving_table(spark, folder, f"{target}/table", "compact_serving_table")
+    compacted = table.compact(f"{target}/compacted")
+    return spark.read.parquet(compacted.base).select(*SERVING_COLUMNS)
+
+
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a load of the landed records would do to each key: insert, update or same."""
     winners, _ = record_winners(spark, folder)

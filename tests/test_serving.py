@@ -105,3 +105,10 @@ def test_incremental_refresh(spark, odd, tmp_path):
     assert_same_rows(rows_of(S.incremental_refresh(spark, odd, None, target).select(*COLS)), want)
     marks = spark.read.parquet(f"{target}/_marks").agg(F.max("mark")).first()[0]
     assert marks == spark.read.parquet(f"{odd}/pin_archive.parquet").agg(F.max("modified")).first()[0]
+
+
+def test_compaction_equals_the_table_read_through_its_log(spark, odd, tmp_path):
+    target = str(tmp_path / "t")
+    folded = rows_of(S.compact_serving_table(spark, odd, target))
+    assert_same_rows(folded, rows_of(S.upsert_clean_records(spark, odd, str(tmp_path / "u")).select(*COLS)))
+    assert not (tmp_path / "t" / "compacted" / "log").exists()
