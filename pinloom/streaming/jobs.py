@@ -124,9 +124,17 @@ class FanOut:
     queries: list[StreamingQuery]
 
     def await_all(self) -> None:
+        """Wait until every output has stopped (with ``availableNow``, drained)."""
         for q in self.queries:
             q.awaitTermination()
 
+    def await_any(self, timeout: int | None = None) -> bool | None:
+        """Wait until any output stops or fails, for a long-running job's supervisor."""
+        spark = self.queries[0].sparkSession if self.queries else None
+        if spark is None:
+            return None
+        return spark.streams.awaitAnyTermination(timeout)
+
 
 def start_fanout(
     spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
