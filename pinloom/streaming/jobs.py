@@ -128,11 +128,8 @@ class FanOut:
         for q in self.queries:
             q.awaitTermination()
 
-    def await_any(self, timeout: int | None = None) -> bool | None:
+    def await_any(self, spark: SparkSession, timeout: int | None = None) -> bool | None:
         """Wait until any output stops or fails, for a long-running job's supervisor."""
-        spark = self.queries[0].sparkSession if self.queries else None
-        if spark is None:
-            return None
         return spark.streams.awaitAnyTermination(timeout)
 
 
