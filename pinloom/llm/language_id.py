@@ -27,7 +27,7 @@ from pinloom.llm.common import documents, stored, text_slices
 #: Letters per n-gram, and bits per letter; together they fill a 64-bit integer.
 ORDER, BITS = 5, 12
 #: Numbers (n-grams times languages) that a model keeps per order; what it broadcasts is bounded by this.
-MODEL_CELLS = 4_000_000
+MODEL_CELLS = 1_600_000
 #: One labelled text in so many is left out of the counts and calibrates the rejection.
 CALIBRATION_SHARE = 20
 #: Share of labelled texts that the rejection must keep, and its least distance from them in nats.
@@ -162,11 +162,16 @@ def _discount(counts: DataFrame) -> dict[str, float]:
     return {r.lang: min(0.95, max(0.1, r.n1 / (r.n1 + 2 * r.n2))) if r.n1 else 0.5 for r in rows}
 
 
-def _matrix(rows, languages: list[str], keys: np.ndarray, key: str, value: str) -> np.ndarray:
-    out = np.zeros((len(keys), len(languages)))
-    for j, lang in enumerate(languages):
-        own = rows[rows["lang"] == lang]
-        out[np.searchsorted(keys, own[key].to_numpy()), j] = own[value].to_numpy()
+def _arrays(df: DataFrame) -> dict[str, np.ndarray]:
+    return {name: column.to_numpy() for name, column in zip(df.columns, df.toArrow().columns, strict=True)}
+
+
+def _matrix(rows: dict[str, np.ndarray], languages: int, keys: np.ndarray, value: str) -> np.ndarray:
+    """A row for each key and a column for each language."""
+    out = np.zeros((len(keys), languages))
+    for j in range(languages):
+        own = rows["lang"] == j
+        out[np.searchsorted(keys, rows["gram"][own]), j] = rows[value][own]
     return out
 
 
@@ -185,26 +190,28 @@ def build_model(counts: DataFrame) -> LanguageModel:
     model = LanguageModel(sorted(discounts[0]))
     if not model.languages:
         return model
-    size = MODEL_CELLS // len(model.languages) ** 2
+    width = len(model.languages)
+    size = MODEL_CELLS // width**2
+    number = (F.array_position(F.array(*map(F.lit, model.languages)), F.col("lang")) - 1).alias("lang")
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = lambda df: df.withColumn("place", F.row_number().over(most)).where(F.col("place") <= size)
     context = F.shiftright("gram", BITS).alias("gram")
     lower = None
     for level, discount in zip(levels[::-1], discounts[::-1], strict=True):
-        kept = top(level).select("lang", "gram", "n").toPandas()
+        kept = _arrays(top(level).select(number, "gram", "n"))
         around = level.groupBy("lang", context).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
-        around = top(around).select("lang", "gram", "n", "kinds").toPandas()
-        keys, contexts = np.unique(kept["gram"].to_numpy()), np.unique(around["gram"].to_numpy())
+        around = _arrays(top(around).select(number, "gram", "n", "kinds"))
+        keys, contexts = np.unique(kept["gram"]), np.unique(around["gram"])
         cut = np.array([discount[x] for x in model.languages])
-        total = _matrix(around, model.languages, contexts, "gram", "n")
-        weight = np.where(total > 0, cut * _matrix(around, model.languages, contexts, "gram", "kinds") / np.maximum(total, 1), 1.0)
+        total = _matrix(around, width, contexts, "n")
+        weight = np.where(total > 0, cut * _matrix(around, width, contexts, "kinds") / np.maximum(total, 1), 1.0)
         if lower is None:
             model.unknown = -math.log(len(keys) + 1)
-            lower = np.full((len(keys), len(model.languages)), math.exp(model.unknown))
+            lower = np.full((len(keys), width), math.exp(model.unknown))
         else:
             lower = np.exp(model.score(keys, len(model.keys)))
         at, known = _find(contexts, keys >> BITS)
-        seen, of = np.maximum(_matrix(kept, model.languages, keys, "gram", "n") - cut, 0), total[at] * known[:, None]
+        seen, of = np.maximum(_matrix(kept, width, keys, "n") - cut, 0), total[at] * known[:, None]
         chance = np.where(of > 0, seen / np.maximum(of, 1), 0) + np.where(of > 0, weight[at], 1) * lower
         model.keys.append(keys)
         model.contexts.append(contexts)
