@@ -15,8 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     the label of its label, so long chains shorten by half. Links and labels
     stay in tables; only the number of changed labels comes to the driver.
     """
-    links = links.where("a <> b")
-    near = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    both = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    near = stored(links.where("a <> b").select(both).distinct(), "links")
     labels = stored(near.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
     while True:
         seen = near.join(labels, near["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("seen"))
