@@ -27,6 +27,10 @@ GAP_COST = 0.2
 MIN_WORDS, MIN_EQUAL = 50, 0.8
 #: Words that an alignment may skip at once, and equal words that it needs to go on.
 SKIP, RESUME = 12, 3
+#: Cost of skipping so many words in one text and in the other: the longer stretch counts first.
+SKIPPED = np.maximum(*np.indices((SKIP + 1, SKIP + 1))) * 100 + np.add(*np.indices((SKIP + 1, SKIP + 1)))
+#: Words that a chain must span to be aligned. Equal phrases that are shorter are no part of a long passage.
+LEAST_SPAN = MIN_WORDS // 2
 #: Words around a chain within which its passage may extend: seeds leave no longer stretch unmatched.
 MARGIN = 100
 
@@ -91,7 +95,6 @@ def follow(own: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
     either text after which some words agree again; without such, the passage ends.
     """
     i = j = equal = 0
-    steps = sorted(((a, b) for a in range(SKIP + 1) for b in range(SKIP + 1) if a or b), key=lambda s: (max(s), sum(s)))
     while True:
         while (n := min(len(own) - i, len(source) - j, 256)) > 0:
             same = own[i : i + n] == source[j : j + n]
@@ -99,13 +102,17 @@ def follow(own: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
             i, j, equal = i + run, j + run, equal + run
             if run < n:
                 break
-        for a, b in steps:
-            x, y = own[i + a : i + a + RESUME], source[j + b : j + b + RESUME]
-            if len(x) == len(y) == RESUME and (x == y).all():
-                i, j = i + a, j + b
-                break
-        else:
+        x, y = own[i : i + SKIP + RESUME], source[j : j + SKIP + RESUME]
+        if min(len(x), len(y)) < RESUME:
+            return i, j, equal
+        same = x[:, None] == y[None, :]
+        ends = [k + 1 - RESUME or None for k in range(RESUME)]
+        again = np.logical_and.reduce([same[k:end, k:end] for k, end in enumerate(ends)])
+        if not again.any():
             return i, j, equal
+        skip = np.where(again, SKIPPED[: again.shape[0], : again.shape[1]], SKIPPED.max() + 1)
+        a, b = divmod(int(skip.argmin()), again.shape[1])
+        i, j = i + a, j + b
 
 
 def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +136,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (doc, source, *chain)
             for doc, source, matches in zip(*(batch.column(c).to_pylist() for c in ("doc", "source", "matches")), strict=True)
             for chain in chains([(m["at"], m["source_at"]) for m in matches])
+            if chain[1] - chain[0] + SEED >= LEAST_SPAN
         ]
         columns = zip(*found, strict=True) if found else [()] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
@@ -190,7 +198,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     own = chained.select("chain", "doc", "start", "last")
     source = chained.select("chain", F.col("source").alias("doc"), F.col("source_start").alias("start"), F.col("source_last").alias("last"))
     cut = lambda places: texts.join(places, "doc").select("chain", "text", "start", "last").mapInArrow(_cut, "chain long, words array<long>")
-    sides = cut(own).dropDuplicates(["chain"]).join(cut(source).dropDuplicates(["chain"]).withColumnRenamed("words", "source_words"), "chain")
+    sides = cut(own).join(cut(source).withColumnRenamed("words", "source_words"), "chain")
     ids = matched.select("doc", "source", "id", "source_id").distinct()
     schema = "id long, start_word int, end_word int, source_id long, source_start int, source_end int, equal_words int"
     aligned = sides.join(chained.join(ids, ["doc", "source"]), "chain").mapInArrow(_aligned, schema)
