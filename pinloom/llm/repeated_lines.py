@@ -122,7 +122,8 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, id_column: str
     removed = stored(runs.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("start", "end")).alias("__runs")), "removed-lines")
 
     kept = docs.drop("n_lines", "n_removed")
-    rows = kept.withColumn("__doc", doc).join(removed, "__doc", "left")
+    # The removed runs grow with the corpus, so texts are shuffled to them at every size.
+    rows = kept.withColumn("__doc", doc).join(removed.hint("merge"), "__doc", "left")
     lines = F.split(text_column, "\n", -1)
     inside = lambda i: F.exists("__runs", lambda r: (i >= r["start"]) & (i < r["end"]))
     left = F.when(F.col("__runs").isNull(), lines).otherwise(F.filter(lines, lambda _, i: ~inside(i)))
