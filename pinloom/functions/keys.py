@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 # A canonical UUID: 36 characters, hexadecimal groups 8-4-4-4-12, any letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from pinloom.schema import INTEGER_FIELDS, RECORD_FIELDS
 
 # An integer as JSON text: optional minus, digits.
-_JSON_INTEGER = r"^-?[0-9]+$"
+_JSON_INTEGER = r"^-?[0-9]+\z"
 # An integer spelled as a string field value: optional sign, digits.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Variant types that hold whole JSON numbers.
 _INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 

@@ -11,7 +11,7 @@ from pinloom.operators.validation import CONTRACT_REASONS, check_contract
 from pinloom.sinks.keyed_table import append_quarantine
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
 from pinloom.sources.tables import pin_requests
-from pinloom.storage import run_folder
+from pinloom.storage import next_batch, run_folder
 
 
 def validate_requests(df: DataFrame) -> DataFrame:
@@ -79,13 +79,14 @@ def intake_validate_publish(spark: SparkSession, folder: str, target: str | None
     message (request id, value, time). Returns the receipts.
     """
     target = target or run_folder(spark, "intake_validate_publish")
+    batch = next_batch(spark, f"{target}/published")
     validated = validate_requests(pin_requests(spark, folder)).persist()
     try:
         rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
-        append_quarantine(rejected, f"{target}/quarantine", 0)
+        append_quarantine(rejected, f"{target}/quarantine", batch)
         messages = accepted_messages(validated)
-        publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", "timestamp", batch=0)
-        messages.write.mode("overwrite").parquet(f"{target}/published/batch=0")
+        publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", "timestamp", batch)
+        messages.write.mode("overwrite").parquet(f"{target}/published/batch={batch}")
     finally:
         validated.unpersist()
     return spark.read.parquet(f"{target}/published").select("request_id", "value", "timestamp")

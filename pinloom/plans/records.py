@@ -172,7 +172,7 @@ def valid_latest_clean(df: DataFrame) -> DataFrame:
 
 def pin_category_summary_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Per clean category, pins and their mean follower count, from each pin's latest valid record."""
-    latest = valid_latest_clean(clean_records(spark, folder).select("seq", *RECORD_FIELDS))
+    latest = valid_latest_clean(clean_records(spark, folder).select("seq", "unique_id", "category", "follower_count"))
     return latest.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_pins"), F.avg("follower_count").alias("avg_follower_count")
     )
@@ -214,7 +214,7 @@ def publish_records_to_topic(spark: SparkSession, folder: str, target: str | Non
     """
     target = target or run_folder(spark, "publish_records_to_topic")
     messages = pin_records(spark, folder).select("seq", encode_json(*RECORD_FIELDS).alias("value"))
-    publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", None, batch=0)
+    publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", None)
     return messages
 
 

@@ -26,7 +26,7 @@ from pinloom.functions.keys import utc_date
 from pinloom.operators.keyed import latest_by_key
 from pinloom.sinks.archive_store import read_objects, write_objects
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
-from pinloom.storage import path_exists
+from pinloom.storage import next_batch, path_exists
 
 
 class ObjectArchive:
@@ -96,7 +96,7 @@ def archive_records(
     key: str | Column,
     order_by: Sequence[str],
     body: str | Column = "value",
-    batch: int = 0,
+    batch: int | None = None,
     layout: str = "objects",
     date_col: str | None = None,
 ) -> ObjectArchive | DataFrame:
@@ -108,7 +108,9 @@ def archive_records(
     ``root/lines/batch=N/ingest_date=...`` (the UTC day of ``date_col``, by
     default the first ``order_by`` column): few large files, prunable by day,
     no per-object requests. It returns the archive as read back through
-    ``read_line_archive``, newest version per name.
+    ``read_line_archive``, newest version per name. Rows with a NULL name are
+    quarantined in both layouts. A call takes the next free batch; only a stream
+    that may replay a batch names it.
     """
     spark = df.sparkSession
     key_col = F.col(key) if isinstance(key, str) else key
@@ -116,6 +118,8 @@ def archive_records(
     rows = df.select(key_col.cast("string").alias("path"), body_col.cast("string").alias("body"), *order_by)
     if layout == "partitioned":
         day = utc_date(date_col or order_by[0])
+        batch = next_batch(spark, f"{root.rstrip('/')}/lines") if batch is None else batch
+        append_quarantine(rows.where(F.col("path").isNull()), f"{root.rstrip('/')}/quarantine", batch)
         lines = rows.where(F.col("path").isNotNull()).withColumn("ingest_date", day)
         (
             lines.write.mode("overwrite")
@@ -132,7 +136,7 @@ def archive_records(
         raise ValueError(layout)
     version = T.StructType([df.schema[c] for c in order_by])
     archive = ObjectArchive(spark, root, version)
-    archive.store(rows, batch)
+    archive.store(rows, archive.index_table.next_batch() if batch is None else batch)
     return archive
 
 
@@ -142,5 +146,5 @@ def read_line_archive(spark: SparkSession, root: str, schema: T.StructType, orde
     A filter on ``ingest_date`` prunes to the matching day folders.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("ingest_date", T.DateType())])
-    lines = spark.read.schema(full).json(f"{root.rstrip('/')}/lines/*")
+    lines = spark.read.schema(full).json(f"{root.rstrip('/')}/lines").drop("batch")
     return latest_by_key(lines, "path", [*order_by, "ingest_date"])

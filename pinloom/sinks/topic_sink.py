@@ -2,17 +2,15 @@
 
 A Kafka topic gets ``key`` (NULL: producers send none), ``value`` and the
 topic name through Spark's Kafka sink. A file-backed topic gets the same
-seven columns a Kafka source delivers, written as Parquet under
-``batch=N``; writing batch N again replaces only batch N, so a retried or
-replayed batch never duplicates messages.
-
-File-backed offsets: the broker is not there to number messages, so each
-batch numbers its own. A message's offset is ``(N << 44) + id`` where ``id``
-is Spark's ``monotonically_increasing_id`` (task number in the upper bits,
-row number in the lower 33). Offsets are unique within a topic partition and
-grow from batch to batch, with gaps, as Kafka's may. The partition is the
-task number modulo the topic's partition count. The scheme holds for up to
-2^19 appends of up to 2^10 tasks each; a long-lived topic belongs in Kafka.
+seven columns a Kafka source delivers, written as Parquet under ``batch=N``.
+An append takes the next free batch. A stream names its micro-batch instead:
+writing batch N again replaces only batch N, so a replay never duplicates
+messages.
+
+File-backed offsets: the broker is not there to number messages, so each batch
+goes on after the highest offset of the batches before it, with gaps, as Kafka's
+offsets may have. The partition is the task number modulo the topic's partition
+count.
 """
 
 from __future__ import annotations
@@ -24,8 +22,7 @@ from pyspark.sql import functions as F
 
 from pinloom.functions.json import encode_json
 from pinloom.schema import RECORD_FIELDS
-
-_BATCH_SHIFT = 44
+from pinloom.storage import next_batch
 
 # Name of the topic raw pin records are published to.
 PIN_TOPIC = "pins.raw.v1"
@@ -52,19 +49,34 @@ class TopicSink:
         return TopicSink("files", topic, folder=folder.rstrip("/"), partitions=partitions)
 
 
-def publish_records(df: DataFrame, sink: TopicSink, batch: int = 0, timestamp: Column | str | None = None) -> None:
-    """Append each row's eleven record fields to the topic as one unkeyed ASCII JSON message."""
+def publish_records(df: DataFrame, sink: TopicSink, batch: int | None = None, timestamp: Column | str | None = None) -> None:
+    """Append each row's eleven record fields to the topic as one unkeyed ASCII JSON message.
+
+    Only a stream that may replay a batch names it.
+    """
     cols = [encode_json(*RECORD_FIELDS).alias("_value")]
     if timestamp is not None:
         cols.append((F.col(timestamp) if isinstance(timestamp, str) else timestamp).alias("_ts"))
     publish(df.select(*cols), sink, "_value", "_ts" if timestamp is not None else None, batch)
 
 
-def publish(df: DataFrame, sink: TopicSink, value: Column | str, timestamp: Column | str | None, batch: int) -> None:
+def _next_offset(df: DataFrame, sink: TopicSink, batch: int) -> int:
+    """The offset after all batches before ``batch``."""
+    if not next_batch(df.sparkSession, sink.folder):
+        return 0
+    earlier = df.sparkSession.read.parquet(sink.folder).where(F.col("batch") < batch)
+    highest = earlier.agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
+
+
+def publish(
+    df: DataFrame, sink: TopicSink, value: Column | str, timestamp: Column | str | None, batch: int | None = None
+) -> None:
     """Append one unkeyed message per row of ``df`` to the topic.
 
     ``value`` is the JSON text; ``timestamp`` the message time (NULL: the time
-    of writing). ``batch`` numbers the append for replay safety.
+    of writing). ``batch`` names a batch that may be replayed; otherwise the next
+    free one is taken.
     """
     value_col = (F.col(value) if isinstance(value, str) else value).cast("binary")
     if timestamp is None:
@@ -75,12 +87,14 @@ def publish(df: DataFrame, sink: TopicSink, value: Column | str, timestamp: Colu
         out = df.select(F.lit(None).cast("binary").alias("key"), value_col.alias("value"))
         out.write.format("kafka").option("topic", sink.name).options(**sink.options).save()
         return
+    batch = next_batch(df.sparkSession, sink.folder) if batch is None else batch
+    start = _next_offset(df, sink, batch)
     out = df.select(
         F.lit(None).cast("binary").alias("key"),
         value_col.alias("value"),
         F.lit(sink.name).alias("topic"),
         F.pmod(F.spark_partition_id(), F.lit(sink.partitions)).cast("int").alias("partition"),
-        (F.lit(batch).cast("bigint") * F.lit(1 << _BATCH_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(start).cast("bigint") + F.monotonically_increasing_id()).alias("offset"),
         ts.cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

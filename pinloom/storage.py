@@ -55,3 +55,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def next_batch(spark: SparkSession, folder: str) -> int:
+    """The number after the highest ``batch=N`` folder, so that a new batch never replaces one."""
+    numbers = [int(n[6:]) for n in list_names(spark, folder) if n.startswith("batch=") and n[6:].isdigit()]
+    return max(numbers, default=-1) + 1
