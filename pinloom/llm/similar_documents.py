@@ -4,7 +4,7 @@ The overlaps are a product of the document by n-gram incidence matrix with
 itself. Most of it is known to be too small beforehand. Two similar sets of
 known sizes differ in few elements. Cut into more parts than that, by value,
 they agree in a whole part, so only documents that share the hash of a part can
-be similar. They form clusters. The product is computed inside each cluster, in
+be similar. Parts are made large, so that a shared passage alone seldom fills one. They form clusters. The product is computed inside each cluster, in
 blocks of documents of similar size, and pairs below the bound that follows from
 their sizes are dropped. Documents with equal sets are joined first and count as
 one from there on.
@@ -30,6 +30,8 @@ from pinloom.llm.shingles import mix, shingle_hashes, word_hashes
 
 #: Documents and set elements in one block of a cluster; both bound a task's memory.
 BLOCK_ROWS, BLOCK_ELEMENTS = 1500, 4_000_000
+#: Cells in a group of a cut, and the fewest elements that a part should hold, best first.
+CELLS, LEAST_HELD = 3, (3, 2, 1)
 #: Columns of the incidence matrix multiplied at a time.
 COLUMNS = 2048
 
@@ -44,6 +46,10 @@ class Parts:
     Sizes are classed so that similar sets are in the same class or in
     neighbouring ones. Each set is cut for its own class and for the next, and a
     pair meets in the class of its larger set.
+
+    A cut makes more groups of ``CELLS`` cells than half the elements in which
+    similar sets can differ. So one group differs in one cell at most, and a part
+    is a group without one of its cells.
     """
 
     def __init__(self, percent: int):
@@ -58,22 +64,29 @@ class Parts:
         return 2 * largest * (100 - self.percent) // (100 + self.percent)
 
     def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a sorted set."""
+        """Hashes of the parts of a sorted set: even in its own size class, odd in the next."""
         own, found = self.size_class(len(elements)), []
         for size_class in (own, own + 1):
             most = self.differences(size_class)
             if not most:
                 continue  # only equal sets are similar
-            parts = most + 2 + most // 20
-            part = (elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            tag = mix(part[starts] + np.uint64(size_class << 32))
-            found.append(mix(np.add.reduceat(mix(elements), starts) ^ tag))
-            if len(starts) <= most:
+            groups = most // 2 + 2 + most // 16
+            cell = ((elements >> np.uint64(32)) * np.uint64(groups * CELLS) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+            hashes = np.zeros(groups * CELLS, np.uint64)
+            hashes[cell[starts]] = mix(np.add.reduceat(mix(elements), starts))
+            hashes, sizes = hashes.reshape(groups, CELLS), np.bincount(cell, minlength=groups * CELLS).reshape(groups, CELLS)
+            rest, held = hashes.sum(1, keepdims=True) - hashes, sizes.sum(1, keepdims=True) - sizes
+            # Small parts agree by chance, so they are left out where enough groups have larger ones.
+            least = next((k for k in LEAST_HELD if np.count_nonzero(held.min(1) >= k) > most // 2), 0)
+            tag = np.arange(groups * CELLS, dtype=np.uint64).reshape(groups, CELLS) + np.uint64(size_class << 40)
+            made = [mix(rest ^ mix(tag))[held >= max(least, 1)]]
+            if not least:
                 # So many parts are empty that these may be the ones that agree. Sets of which this
                 # holds also meet in one of their first elements: a similar set cannot lack them all.
                 first = elements[: len(elements) - -(-len(elements) * self.percent // 100) + 1]
-                found.append(mix(first + np.uint64(size_class)))
+                made.append(mix(first + np.uint64(size_class)))
+            found += [part & ~np.uint64(1) | np.uint64(size_class - own) for part in made]
         return np.concatenate(found) if found else elements[:0]
 
 
@@ -193,9 +206,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     copies = stored(signed.select("id", "digest").join(equal, "digest").where("id > leader").select("id").distinct(), "copies")
     leaders = signed.where("id IS NOT NULL").join(copies, "id", "left_anti")
 
-    parts = leaders.select("id", F.explode("signatures").alias("part")).repartition("part")
-    first = parts.groupBy("part").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("part", "a")
-    near = parts.join(first, "part").where("id > a").select("a", F.col("id").alias("b")).distinct()
+    # A part links its documents to one whose own size class it belongs to; without one there is nothing to link.
+    cut = leaders.select("id", F.explode("signatures").alias("cut"))
+    parts = cut.select("id", F.shiftright("cut", 1).alias("part"), (F.col("cut") % 2 == 0).alias("own")).repartition("part")
+    first = parts.groupBy("part").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("a"), F.min("id").alias("least"), F.max("id").alias("most"))
+    first = first.where("a IS NOT NULL AND least < most").select("part", "a")
+    near = parts.join(first, "part").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     sizes = leaders.groupBy("id").agg(F.max("n_shingles").alias("n"))
     links = _links(texts, components(near).join(sizes, "id"), words, percent)
     joined = components(links).select(F.col("id").alias("leader"), "component")

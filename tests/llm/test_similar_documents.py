@@ -69,13 +69,15 @@ def test_similar_sets_always_share_a_part():
     for percent in (50, 80, 85, 95):
         parts = S.Parts(percent)
         for _ in range(1500):
-            size = int(pick.integers(1, 120))
+            size = int(pick.choice([12, 120, 1200])) - int(pick.integers(0, 12))
             one = pick.integers(0, 2**63, size, np.uint64)
-            drop = int(pick.integers(0, size))
+            drop = int(pick.integers(0, 1 + size * (100 - percent) // 100))
             two = np.unique(np.concatenate([one[drop:], pick.integers(0, 2**63, int(pick.integers(0, 1 + size // 5)), np.uint64)]))
             both, one = size - drop, np.unique(one)
             if both and len(two) < len(one) + len(two) - both and 100 * both >= percent * (len(one) + len(two) - both):
-                assert set(parts.signatures(one).tolist()) & set(parts.signatures(two).tolist())
+                # The lowest bit tells whose size class a part is of; one of the two must be in its own.
+                first, second = set(parts.signatures(one).tolist()), set(parts.signatures(two).tolist())
+                assert {x >> 1 for x in first if x % 2 == 0} & {x >> 1 for x in second} or {x >> 1 for x in first} & {x >> 1 for x in second if x % 2 == 0}
 
 
 def test_words_and_shingles():
