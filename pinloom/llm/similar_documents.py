@@ -90,18 +90,22 @@ class Parts:
         return np.concatenate(found) if found else elements[:0]
 
 
-def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in text_slices(batch, "text"):
+            sets = [shingle_set(t or b"", words) for t in piece.column("text").cast(pa.binary()).to_pylist()]
+            digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
+            columns = [piece.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest"])
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     parts = Parts(percent)
     for batch in batches:
         for piece in text_slices(batch, "text"):
-            sizes, digests, signatures = [], [], []
-            for text in piece.column("text").cast(pa.binary()).to_pylist():
-                elements = shingle_set(text or b"", words)
-                sizes.append(len(elements))
-                digests.append(hashlib.blake2b(elements.tobytes(), digest_size=16).digest())
-                signatures.append(parts.signatures(elements).view(np.int64) if len(elements) else np.zeros(0, np.int64))
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests), pa.array(signatures, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([piece.column("id"), *columns], ["id", "n_shingles", "digest", "signatures"])
+            sets = [shingle_set(t or b"", words) for t in piece.column("text").cast(pa.binary()).to_pylist()]
+            cuts = pa.array([parts.signatures(x).view(np.int64) if len(x) else [] for x in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([piece.column("id"), cuts], ["id", "cuts"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -197,8 +201,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     a null component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "id long, n_shingles long, digest binary, signatures array<long>"
-    signed = stored(texts.mapInArrow(lambda it: _signed(it, words, percent), schema), "shingle-signatures")
+    signed = stored(texts.mapInArrow(lambda it: _sizes(it, words), "id long, n_shingles long, digest binary"), "shingle-sets")
 
     # Equal sets first: one document of each, the leader, takes part in what follows.
     equal = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("copies"))
@@ -206,12 +209,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     copies = stored(signed.select("id", "digest").join(equal, "digest").where("id > leader").select("id").distinct(), "copies")
     leaders = signed.where("id IS NOT NULL").join(copies, "id", "left_anti")
 
-    # A part links its documents to one whose own size class it belongs to; without one there is nothing to link.
-    cut = leaders.select("id", F.explode("signatures").alias("cut"))
-    parts = cut.select("id", F.shiftright("cut", 1).alias("part"), (F.col("cut") % 2 == 0).alias("own")).repartition("part")
-    first = parts.groupBy("part").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("a"), F.min("id").alias("least"), F.max("id").alias("most"))
-    first = first.where("a IS NOT NULL AND least < most").select("part", "a")
-    near = parts.join(first, "part").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    # A part links its documents to the first whose own size class it belongs to; without one there is nothing to link.
+    left = texts.where("id IS NOT NULL").join(copies, "id", "left_anti")
+    cut = left.mapInArrow(lambda it: _signatures(it, words, percent), "id long, cuts array<long>").select("id", F.explode("cuts").alias("cut"))
+    parts = cut.select("id", F.shiftright("cut", 1).alias("part"), (F.col("cut") % 2 != 0).alias("next"))
+    so_far = Window.partitionBy("part").orderBy("next", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = parts.select(F.first("id").over(so_far).alias("a"), F.first("next").over(so_far).alias("none"), F.col("id").alias("b"))
+    near = first.where("NOT none AND a <> b").select("a", "b").distinct()
     sizes = leaders.groupBy("id").agg(F.max("n_shingles").alias("n"))
     links = _links(texts, components(near).join(sizes, "id"), words, percent)
     joined = components(links).select(F.col("id").alias("leader"), "component")
