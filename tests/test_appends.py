@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinloom.functions.keys import is_valid_key
 from pinloom.operators.validation import check_contract
 from pinloom.plans.intake import intake_validate_publish
+from pinloom.sinks.keyed_table import KeyedTable
 from pinloom.sinks.object_archive import archive_records
 from pinloom.sinks.topic_sink import TopicSink, publish
 from pinloom.storage import path_exists
@@ -53,3 +55,20 @@ def test_a_line_break_ends_no_key_or_number(spark):
     body = spark.createDataFrame([('{"index": "7\\n", "downloaded": "7"}',)], "b string")
     errors = check_contract(body, "b").first().errors
     assert "type:index" in errors and "type:downloaded" not in errors
+
+
+def test_compaction_keeps_versions(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(spark, f"{tmp_path}/a", schema=schema, key="k", policy="version")
+    spark.createDataFrame([("base", "b"), ("x", "b")], schema).write.parquet(table.base)
+
+    def put(target, *rows, batch=None):
+        target.upsert(spark.createDataFrame(rows, "k string, v string, at long"), ["at"], batch=batch)
+
+    put(table, ("x", "new", 100), ("y", "old", 1))
+    put(table, ("x", "late", 60))
+    for name in ("b", "c"):
+        table = table.compact(f"{tmp_path}/{name}")
+        assert {tuple(r) for r in table.current().collect()} == {("base", "b"), ("x", "new"), ("y", "old")}
+    put(table, ("x", "older", 50), ("y", "newer", 2), batch=0)
+    assert {tuple(r) for r in table.current().collect()} == {("base", "b"), ("x", "new"), ("y", "newer")}
