@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 from pinloom.functions.keys import is_valid_key
 from pinloom.operators.validation import check_contract
 from pinloom.plans.intake import intake_validate_publish
+from pinloom.schema import RAW_SCHEMA_64
+from pinloom.sinks.archive_store import write_partitioned_records
 from pinloom.sinks.keyed_table import KeyedTable
 from pinloom.sinks.object_archive import archive_records
 from pinloom.sinks.topic_sink import TopicSink, publish
@@ -72,3 +74,12 @@ def test_compaction_keeps_versions(spark, tmp_path):
         assert {tuple(r) for r in table.current().collect()} == {("base", "b"), ("x", "new"), ("y", "old")}
     put(table, ("x", "older", 50), ("y", "newer", 2), batch=0)
     assert {tuple(r) for r in table.current().collect()} == {("base", "b"), ("x", "new"), ("y", "newer")}
+
+
+def test_a_small_day_is_one_file(spark, tmp_path):
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA_64.fields]
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 10).cast("int")).alias("ingest_date")
+    rows = spark.range(400, numPartitions=20).select(F.col("id").cast("string").alias("path"), F.lit(0).alias("position"), *fields, day)
+    written = write_partitioned_records(spark, rows, str(tmp_path / "days"))
+    assert written.count() == 400
+    assert len(written.inputFiles()) == 10
