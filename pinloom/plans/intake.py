@@ -51,17 +51,17 @@ def client_rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_intake_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Request bodies sent more than once (client retries), by their first request.
 
-    Grouping is on a 64-bit hash of the body plus the body itself, so the
-    shuffle partitions by a fixed-width value while equality stays exact.
+    Bodies are told apart by their SHA-256 digest, so the shuffle carries 32
+    bytes for each instead of its text.
     """
     df = pin_requests(spark, folder).where(F.col("body").isNotNull())
-    out = df.groupBy(F.xxhash64("body").alias("_h"), "body").agg(
+    out = df.groupBy(F.unhex(F.sha2("body", 256)).alias("_digest")).agg(
         F.min("request_id").alias("first_request_id"),
         F.count(F.lit(1)).alias("n_requests"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    return out.where(F.col("n_requests") > 1).drop("_h", "body")
+    return out.where(F.col("n_requests") > 1).drop("_digest")
 
 
 def accepted_messages(validated: DataFrame) -> DataFrame:
@@ -76,19 +76,19 @@ def intake_validate_publish(spark: SparkSession, folder: str, target: str | None
     Accepted records go to the file-backed topic under ``target/topic`` (a
     Kafka sink takes the same call); rejected requests, with reasons, go to
     ``target/quarantine``; ``target/published`` keeps a receipt per published
-    message (request id, value, time). Returns the receipts.
+    message (request id, value, time). Requests are validated once, into
+    ``target/validated``, from which all outputs are read. Returns the receipts.
     """
     target = target or run_folder(spark, "intake_validate_publish")
     batch = next_batch(spark, f"{target}/published")
-    validated = validate_requests(pin_requests(spark, folder)).persist()
-    try:
-        rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
-        append_quarantine(rejected, f"{target}/quarantine", batch)
-        messages = accepted_messages(validated)
-        publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", "timestamp", batch)
-        messages.write.mode("overwrite").parquet(f"{target}/published/batch={batch}")
-    finally:
-        validated.unpersist()
+    checked = validate_requests(pin_requests(spark, folder))
+    checked.write.mode("overwrite").parquet(f"{target}/validated/batch={batch}")
+    validated = spark.read.schema(checked.schema).parquet(f"{target}/validated/batch={batch}")
+    rejected = validated.where(~F.col("accepted")).select("request_id", "received_at", "client", "body", "errors")
+    append_quarantine(rejected, f"{target}/quarantine", batch)
+    messages = accepted_messages(validated)
+    publish(messages, TopicSink.files(f"{target}/topic", PIN_TOPIC), "value", "timestamp", batch)
+    messages.write.mode("overwrite").parquet(f"{target}/published/batch={batch}")
     return spark.read.parquet(f"{target}/published").select("request_id", "value", "timestamp")
 
 

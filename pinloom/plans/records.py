@@ -8,7 +8,7 @@ result as plain SQL over the table (DuckDB dialect) and is used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinloom.functions import fields as fx
@@ -178,6 +178,23 @@ def pin_category_summary_latest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_follower_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and clean category: pins seen before, and the followers they gained or lost since.
+
+    A pin counts on a day with its last record that has a valid key and a
+    follower count. Rows are reduced to one per pin and day before the window, so
+    a pin that arrives very often has no more than one row a day there.
+    """
+    df = clean_records(spark, folder).where(is_valid_key("unique_id") & F.col("follower_count").isNotNull())
+    df = df.select(pin_key("unique_id").alias("pin"), utc_date("ingest_ts").alias("day"), "seq", "category", "follower_count")
+    daily = latest_by_key(df, ["pin", "day"], ["seq"])
+    change = F.col("follower_count").cast("decimal(20,0)") - F.lag("follower_count").over(Window.partitionBy("pin").orderBy("day"))
+    changes = daily.withColumn("change", change).where(F.col("change").isNotNull())
+    return changes.groupBy("day", "category").agg(
+        F.count(F.lit(1)).alias("n_pins"), F.sum("change").cast("decimal(38,0)").alias("total_change")
+    )
+
+
 def invalid_unique_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records the keyed table would refuse, with the reason."""
     df = pin_records(spark, folder).select("seq", "unique_id", key_problem("unique_id").alias("reason"))
@@ -370,6 +387,16 @@ FROM (SELECT * FROM clean WHERE {VALID_KEY_SQL}
       QUALIFY row_number() OVER (PARTITION BY lower(unique_id) ORDER BY seq DESC) = 1)
 GROUP BY category"""
 
+DAILY_FOLLOWER_GROWTH_SQL = f"""{_CLEAN}, daily AS (
+  SELECT lower(unique_id) AS pin, CAST(timezone('UTC', ingest_ts) AS DATE) AS day, category, follower_count
+  FROM clean WHERE {VALID_KEY_SQL} AND follower_count IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pin, day ORDER BY seq DESC) = 1
+), changes AS (
+  SELECT day, category, follower_count - lag(follower_count) OVER (PARTITION BY pin ORDER BY day) AS change FROM daily
+)
+SELECT day, category, count(*) AS n_pins, CAST(sum(change) AS DECIMAL(38, 0)) AS total_change
+FROM changes WHERE change IS NOT NULL GROUP BY day, category"""
+
 INVALID_UNIQUE_ID_QUARANTINE_SQL = f"""
 SELECT seq, unique_id, CASE WHEN unique_id IS NULL THEN 'null' ELSE 'invalid' END AS reason
 FROM pin_records WHERE unique_id IS NULL OR NOT {VALID_KEY_SQL}"""
@@ -409,20 +436,20 @@ def hot_pin_share(spark: SparkSession, folder: str) -> DataFrame:
 
     Pins are non-NULL unique_ids in lower case, valid or not. A pin with a large
     share skews every job keyed by pin; this report finds such keys before they
-    hurt. Totals are two scalar aggregates, so no row is paired with a total.
+    hurt. Each table is grouped once; its total is the sum of the groups.
     """
     records = pin_records(spark, folder).select(pin_key("unique_id").alias("unique_id"))
     keyed = message_keys(pin_messages(spark, folder)).select(*MESSAGE_ID, "unique_id")
     messages = distinct_messages(keyed).select(pin_key("unique_id").alias("unique_id"))
-    total_records = records.count()
-    total_messages = messages.count()
-    per_record = records.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("n_records"))
-    per_message = messages.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.count(F.lit(1)).alias("n_messages"))
-    both = per_record.join(per_message, "unique_id", "full").fillna(0, ["n_records", "n_messages"])
+    per_record = agg.count_by(records, "unique_id").withColumnRenamed("n", "n_records")
+    per_message = agg.count_by(messages, "unique_id").withColumnRenamed("n", "n_messages")
+    share = lambda n, groups: F.col(n) / groups.agg(F.greatest(F.sum(n), F.lit(1))).scalar()
+    known = F.col("unique_id").isNotNull()
+    both = per_record.where(known).join(per_message.where(known), "unique_id", "full").fillna(0, ["n_records", "n_messages"])
     return both.select(
         "unique_id",
         "n_records",
         "n_messages",
-        (F.col("n_records") / F.lit(max(total_records, 1))).alias("record_share"),
-        (F.col("n_messages") / F.lit(max(total_messages, 1))).alias("message_share"),
+        share("n_records", per_record).alias("record_share"),
+        share("n_messages", per_message).alias("message_share"),
     )

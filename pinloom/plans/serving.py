@@ -18,6 +18,7 @@ from pinloom.operators.cleaning import clean_batch
 from pinloom.operators.keyed import latest_by_key
 from pinloom.plans.records import CLEAN_RECORDS_SQL, VALID_KEY_SQL
 from pinloom.schema import KEY, RECORD_FIELDS, SERVING_SCHEMA, VALUE_FIELDS
+from pinloom.sinks.cassandra import CassandraTable
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sources.archive import parse_archive_objects
 from pinloom.sources.tables import PIN_TABLE, pin_archive, pin_records, pin_table, table_path
@@ -57,6 +58,23 @@ def table_category_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def related_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that occur on the same pins, with how many pins have both and what share of those with either.
+
+    Pairs are built from each pin's own tags, so no tag's pins are ever gathered in one task.
+    """
+    tags = F.transform(F.split(F.coalesce("tag_list", F.lit("")), ","), lambda t: F.trim(t))
+    tags = F.array_sort(F.array_distinct(F.filter(tags, lambda t: t != "")))
+    pins = pin_table(spark, folder).select(tags.alias("tags"))
+    counts = pins.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("pins"))
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    firsts = pins.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = firsts.select("tag_a", F.explode(later).alias("tag_b")).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_pins"))
+    pairs = pairs.join(counts.toDF("tag_a", "pins_a"), "tag_a").join(counts.toDF("tag_b", "pins_b"), "tag_b")
+    either = F.col("pins_a") + F.col("pins_b") - F.col("n_pins")
+    return pairs.select("tag_a", "tag_b", "n_pins", (F.col("n_pins") / either).alias("similarity"))
+
+
 # ---------------------------------------------------------------------------
 # Loading landed records.
 
@@ -118,7 +136,9 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Refreshing from the archive.
 
 
-def load_archive_batch(spark: SparkSession, archive: DataFrame, table: KeyedTable, batch: int) -> None:
+def load_archive_batch(
+    spark: SparkSession, archive: DataFrame, table: KeyedTable | CassandraTable, batch: int, only_changes: bool = False
+) -> None:
     """Parse, clean, quarantine and upsert archive objects as load ``batch``.
 
     The quarantine and the upsert are two writes, and each parses the
@@ -133,17 +153,18 @@ def load_archive_batch(spark: SparkSession, archive: DataFrame, table: KeyedTabl
     append_quarantine(corrupt.unionByName(bad_keys), f"{table.path}/quarantine", batch)
     records = clean_batch(parsed.where(~F.col("corrupt")))
     valid = records.where(key_problem(KEY).isNull()).withColumn(KEY, pin_key(KEY))
-    table.upsert(valid, ["modified", "path", "position"], batch=batch)
+    table.upsert(valid, ["modified", "path", "position"], batch=batch, only_changes=only_changes)
 
 
-def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable) -> DataFrame:
+def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable | CassandraTable) -> DataFrame:
     """Load archive objects ``(path, modified, size, body)`` into ``table``; return the table after.
 
     Creates the table when missing, quarantines corrupt objects and invalid
-    keys under the table's folder, and upserts the newest record per key.
+    keys under the table's folder, and upserts the newest record per key where it
+    differs from the stored one.
     """
     table.ensure()
-    load_archive_batch(spark, archive, table, table.next_batch())
+    load_archive_batch(spark, archive, table, table.next_batch(), only_changes=True)
     return table.current()
 
 
@@ -192,6 +213,20 @@ TABLE_CATEGORY_SUMMARY_SQL = """
 SELECT category, count(*) AS n_pins, avg(follower_count) AS avg_follower_count FROM pin_table GROUP BY category"""
 
 
+RELATED_TAGS_SQL = """
+WITH tags AS (
+  SELECT DISTINCT pin, trim(tag, ' ') AS tag
+  FROM (SELECT pin, unnest(string_split(tag_list, ',')) AS tag FROM (SELECT row_number() OVER () AS pin, tag_list FROM pin_table))
+  WHERE trim(tag, ' ') <> ''
+), counts AS (SELECT tag, count(*) AS pins FROM tags GROUP BY tag),
+pairs AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_pins
+  FROM tags a JOIN tags b ON a.pin = b.pin AND a.tag < b.tag GROUP BY ALL
+)
+SELECT tag_a, tag_b, n_pins, n_pins / (a.pins + b.pins - n_pins) AS similarity
+FROM pairs JOIN counts a ON a.tag = tag_a JOIN counts b ON b.tag = tag_b"""
+
+
 _RECORD_WINNERS_SQL = f"""
 SELECT * REPLACE (lower(unique_id) AS unique_id) FROM ({CLEAN_RECORDS_SQL}) AS c
 WHERE {VALID_KEY_SQL}

@@ -50,40 +50,23 @@ class ObjectArchive:
         Rows with a NULL path go to the quarantine.
         """
         names = self.version.fieldNames()
-        # The batch feeds the quarantine and the objects; compute its keys once.
-        rows = rows.persist()
-        fresh = None
-        try:
-            append_quarantine(rows.where(F.col("path").isNull()), f"{self.root}/quarantine", batch)
-            keyed = rows.where(F.col("path").isNotNull()).select("path", "body", *names)
-            newest = latest_by_key(keyed, "path", names)
-            held = self.index_table.current(before_batch=batch, only_keys=newest)
-            held = held.select("path", F.struct(*names).alias("_held"))
-            fresh = newest.join(held, "path", "left").where(
-                F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
-            )
-            fresh = fresh.drop("_held").persist()
-            sizes = write_objects(fresh, self.objects_root)
-            index = fresh.select("path", *names).join(sizes, "path")
-            self.index_table.upsert(index, names, batch=batch)
-        finally:
-            rows.unpersist()
-            if fresh is not None:
-                fresh.unpersist()
+        append_quarantine(rows.where(F.col("path").isNull()), f"{self.root}/quarantine", batch)
+        keyed = rows.where(F.col("path").isNotNull()).select("path", "body", *names)
+        newest = latest_by_key(keyed, "path", names)
+        if any(b < batch for b in self.index_table.batches()):
+            held = self.index_table.current(before_batch=batch, only_keys=keyed).select("path", F.struct(*names).alias("_held"))
+            newer = F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
+            newest = newest.join(held, "path", "left").where(newer).drop("_held")
+        # Writing an object yields its index row, so each body is handled once and joined to nothing.
+        self.index_table.upsert(write_objects(newest, self.objects_root), names, batch=batch)
 
     def index(self) -> DataFrame:
         """Which version each object holds: ``path``, ``size`` and the version columns."""
         return self.index_table.current()
 
-    def bodies(self, index: DataFrame | None = None) -> DataFrame:
-        """``(path, body)`` of every object the index lists, read back from the objects."""
-        index = self.index() if index is None else index
-        return read_objects(index.select("path"), self.objects_root)
-
     def contents(self) -> DataFrame:
         """Each object with its body, read from the store, and the version it holds."""
-        index = self.index()
-        return self.bodies(index).join(index, "path")
+        return read_objects(self.index(), self.objects_root)
 
     def quarantine(self) -> DataFrame | None:
         q = f"{self.root}/quarantine"

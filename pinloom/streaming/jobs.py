@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pinloom.functions.json import encode_json
 from pinloom.functions.keys import key_problem, pin_key
 from pinloom.operators.cleaning import clean_batch, clean_stream, decode_values
 from pinloom.plans.messages import message_keys, validate_messages
 from pinloom.schema import MESSAGE_ID
+from pinloom.sinks.cassandra import CassandraTable
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
 from pinloom.sources.topic import TopicSource, stream_topic
@@ -96,18 +98,25 @@ def write_stream(
 
 
 def start_outputs(
-    outputs: dict[str, tuple[DataFrame, UpdateLog | str]], checkpoint_root: str, trigger: dict = AVAILABLE_NOW
+    outputs: dict[str, tuple[DataFrame, UpdateLog | str | dict]], checkpoint_root: str, trigger: dict = AVAILABLE_NOW
 ) -> dict[str, StreamingQuery]:
     """Start every output as its own query with its own checkpoint, before waiting on any.
 
     An output is ``(stream, sink)`` where the sink is an ``UpdateLog`` (for a
-    running aggregate, update mode) or a folder (append-mode Parquet).
+    running aggregate, update mode), a folder (append-mode Parquet) or the
+    arguments of ``write_stream``, such as ``{"sink": "console"}`` or
+    ``{"sink": "kafka", "topic": ..., "kafka.bootstrap.servers": ...}``. For Kafka
+    each row becomes a JSON message unless it has a ``value`` already.
     """
     queries = {}
     for name, (df, sink) in outputs.items():
         checkpoint = f"{checkpoint_root.rstrip('/')}/{name}"
         if isinstance(sink, UpdateLog):
             queries[name] = start_update_log(df, sink, checkpoint, trigger)
+        elif isinstance(sink, dict):
+            if sink.get("sink") == "kafka" and "value" not in df.columns:
+                df = df.select(encode_json(*df.columns).alias("value"))
+            queries[name] = write_stream(df, checkpoint=checkpoint, trigger=trigger, **sink)
         else:
             queries[name] = write_stream(df, "parquet", "append", checkpoint, trigger, path=sink)
     return queries
@@ -134,11 +143,14 @@ class FanOut:
 
 
 def start_fanout(
-    spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
+    spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None,
+    sinks: dict[str, dict] | None = None,
 ) -> FanOut:
     """Clean rows and the three running aggregates, each its own query, sink and checkpoint.
 
-    All four start before any is awaited, so they run side by side.
+    All four start before any is awaited, so they run side by side. ``sinks``
+    sends outputs (``clean``, ``counts``, ``max``, ``averages``) elsewhere than to
+    files under ``root``, in the form that ``start_outputs`` takes.
     """
     def src() -> DataFrame:
         return stream_topic(spark, source, max_per_trigger)
@@ -153,6 +165,8 @@ def start_fanout(
         "max": (aggregates["max_follower_count"], max_count),
         "averages": (aggregates["category_avg_followers"], averages),
     }
+    for name, sink in (sinks or {}).items():
+        outputs[name] = (outputs[name][0], sink)
     queries = list(start_outputs(outputs, f"{root}/checkpoints", trigger).values())
     return FanOut(f"{root}/clean", counts, max_count, averages, queries)
 
@@ -260,7 +274,7 @@ def start_quarantine(
     return table, _start(writer, f"{root}/checkpoints/quarantine", trigger)
 
 
-def upsert_messages(table: KeyedTable, quarantine: str):
+def upsert_messages(table: KeyedTable | CassandraTable, quarantine: str):
     """A ``foreachBatch`` function: clean a batch of messages and upsert it into ``table``.
 
     Messages whose unique_id is not a valid key go to ``quarantine``. The
@@ -282,7 +296,7 @@ def upsert_messages(table: KeyedTable, quarantine: str):
 
 
 def start_serving_upsert(
-    spark: SparkSession, source: TopicSource, table: KeyedTable, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+    spark: SparkSession, source: TopicSource, table: KeyedTable | CassandraTable, checkpoint: str, trigger: dict = AVAILABLE_NOW,
     max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` current from the topic: each micro-batch is cleaned and upserted."""

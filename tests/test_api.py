@@ -80,7 +80,7 @@ def test_connector_options():
     from pinloom.sources.topic import TopicSource
 
     # Made-up catalog, keyspace, broker and bucket names: only the options built from them are checked.
-    t = CassandraTable("serving", "pins", "pin_table")
+    t = CassandraTable(None, "serving", "pins", "pin_table", "/shared/pins")
     stmt = t.create_statement()
     assert stmt.startswith("CREATE TABLE IF NOT EXISTS serving.pins.pin_table (")
     assert "`follower_count` bigint" in stmt and "PARTITIONED BY (`unique_id`)" in stmt

@@ -32,6 +32,7 @@ CASES = [
     (R.repeated_pin_versions, R.REPEATED_PIN_VERSIONS_SQL),
     (R.follower_count_parse_failures, R.FOLLOWER_COUNT_PARSE_FAILURES_SQL),
     (R.column_null_profile, R.COLUMN_NULL_PROFILE_SQL),
+    (R.daily_follower_growth, R.DAILY_FOLLOWER_GROWTH_SQL),
 ]
 
 

@@ -26,10 +26,12 @@ SCRIPT = textwrap.dedent(
 
     marker = os.path.join(sys.argv[2], "failed-once")
     write_marker = os.path.join(sys.argv[2], "write-failed-once")
-    original = store._write_batches
+    original = store._object_batches
 
-    def failing_writer(root, threads=16):
-        write = original(root, threads)
+    def failing_writer(root, store, threads=16):
+        write = original(root, store, threads)
+        if not store:
+            return write
 
         def run(batches):
             # The first attempt of one writing task dies after its first objects are written.
@@ -42,7 +44,7 @@ SCRIPT = textwrap.dedent(
 
         return run
 
-    store._write_batches = failing_writer
+    store._object_batches = failing_writer
 
     def die_once(batches):
         # The first attempt of the first task fails after its rows have begun to flow.

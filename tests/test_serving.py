@@ -41,6 +41,23 @@ def test_refresh_changes_and_table_summary(spark, request, which):
     assert_same_rows(rows_of(S.table_category_summary(spark, folder)), duck_rows(con, S.TABLE_CATEGORY_SUMMARY_SQL))
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_related_tags(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(rows_of(S.related_tags(spark, folder)), duck_rows(duck(folder), S.RELATED_TAGS_SQL))
+
+
+def test_repeated_refresh_logs_nothing_new(spark, odd, tmp_path):
+    target = str(tmp_path / "t")
+    first = rows_of(S.refresh_serving_table(spark, odd, target))
+    assert_same_rows(rows_of(S.refresh_serving_table(spark, odd, target)), first)
+    assert spark.read.parquet(f"{target}/log/batch=0").count() > 0
+    assert spark.read.parquet(f"{target}/log/batch=1").count() == 0
+    raw = parse_archive_objects(spark.read.parquet(f"{odd}/pin_archive.parquet"), keep=("path",))
+    bad = raw.where(F.col("corrupt") | ~F.coalesce(is_valid_key("unique_id"), F.lit(False))).count()
+    assert bad > 0 and spark.read.parquet(f"{target}/quarantine/batch=0").count() == bad
+
+
 def test_encode_round_trip(spark, odd):
     table = {r["unique_id"]: r for r in spark.read.parquet(f"{odd}/pin_table.parquet").collect()}
     got = S.encode_records_json(spark, odd).collect()
