@@ -4,9 +4,10 @@ The overlaps are a product of the document by n-gram incidence matrix with
 itself. Most of it is known to be too small beforehand. Two similar sets of
 known sizes differ in few elements. Cut into more parts than that, by value,
 they agree in a whole part, so only documents that share the hash of a part can
-be similar. Parts are made large, so that a shared passage alone seldom fills one. They form clusters. The product is computed inside each cluster, in
-blocks of documents of similar size, and pairs below the bound that follows from
-their sizes are dropped. Documents with equal sets are joined first and count as
+be similar. Parts are made large, so that a shared passage alone seldom fills one.
+Documents that share parts form clusters. The product is computed inside each
+cluster, in blocks of documents of similar size, and pairs below the bound that
+follows from their sizes are dropped. Documents with equal sets are joined first and count as
 one from there on.
 
 Only the links that hold a block together leave it, so a large group of copies
