@@ -3,8 +3,9 @@
 Sampled runs of words (seeds) are joined to the first place where they occur.
 The seeds that a document shares with one source are chained: matches in the
 same order in both texts, at a cost for gaps. A Fenwick tree gives the best
-chain to continue in logarithmic time. Each chain is then aligned word by word,
-which bridges changed words and finds where the passage ends.
+chain to continue in logarithmic time. From the best chain on, every seed that no
+earlier alignment went through is aligned word by word, which bridges changed
+words and finds where the passage ends.
 """
 
 from __future__ import annotations
@@ -29,10 +30,8 @@ MIN_WORDS, MIN_EQUAL = 50, 0.8
 SKIP, RESUME = 12, 3
 #: Cost of skipping so many words in one text and in the other: the longer stretch counts first.
 SKIPPED = np.maximum(*np.indices((SKIP + 1, SKIP + 1))) * 100 + np.add(*np.indices((SKIP + 1, SKIP + 1)))
-#: Words that a chain must span to be aligned. Equal phrases that are shorter are no part of a long passage.
-LEAST_SPAN = MIN_WORDS // 2
-#: Words around a chain within which its passage may extend: seeds leave no longer stretch unmatched.
-MARGIN = 100
+#: How far the second text is ahead of the first after such a skip.
+AHEAD = np.subtract(*np.indices((SKIP + 1, SKIP + 1))[::-1])
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,33 +87,100 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def follow(own: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
-    """Align two word sequences from their start: (words used, source words used, equal words).
+def follow(own: np.ndarray, source: np.ndarray, apart: int) -> list[tuple[int, int, int]]:
+    """Align two word sequences from their start: runs of equal words, as (place, source place, words).
 
     Equal words are followed. At a difference, the fewest words are skipped in
-    either text after which some words agree again; without such, the passage ends.
+    either text after which some words agree again; without such, the alignment
+    ends. The source never gets ``apart`` words ahead: within one text, it would
+    meet the other place there and match itself.
     """
-    i = j = equal = 0
+    i = j = 0
+    runs = []
     while True:
-        while (n := min(len(own) - i, len(source) - j, 256)) > 0:
+        start, step = i, 64
+        while (n := min(len(own) - i, len(source) - j, step)) > 0:
             same = own[i : i + n] == source[j : j + n]
             run = n if same.all() else int(same.argmin())
-            i, j, equal = i + run, j + run, equal + run
+            i, j, step = i + run, j + run, 4 * step
             if run < n:
                 break
+        if i > start:
+            runs.append((start, j - i + start, i - start))
         x, y = own[i : i + SKIP + RESUME], source[j : j + SKIP + RESUME]
         if min(len(x), len(y)) < RESUME:
-            return i, j, equal
+            return runs
         same = x[:, None] == y[None, :]
         ends = [k + 1 - RESUME or None for k in range(RESUME)]
         again = np.logical_and.reduce([same[k:end, k:end] for k, end in enumerate(ends)])
+        again &= AHEAD[: again.shape[0], : again.shape[1]] < apart + i - j
         if not again.any():
-            return i, j, equal
+            return runs
         skip = np.where(again, SKIPPED[: again.shape[0], : again.shape[1]], SKIPPED.max() + 1)
         a, b = divmod(int(skip.argmin()), again.shape[1])
         i, j = i + a, j + b
 
 
+def long_parts(runs: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Parts of an alignment that are long and equal enough: start and end in both texts, and equal words."""
+    start, source_start, size = runs.T
+    end, equal = start + size, np.cumsum([0, *size])
+    k = 0
+    while k < len(runs) and end[-1] - start[k] >= MIN_WORDS:
+        length = end[k:] - start[k]
+        good = np.flatnonzero((length >= MIN_WORDS) & (equal[k + 1 :] - equal[k] >= MIN_EQUAL * length))
+        if len(good):
+            last = k + int(good[-1])
+            places = start[k], end[last], source_start[k], source_start[last] + size[last], equal[last + 1] - equal[k]
+            yield tuple(map(int, places))
+            k = last
+        k += 1
+
+
+def passages(own: np.ndarray, source: np.ndarray, matches: list[tuple[int, int]], one_text: bool) -> list[tuple[int, int, int, int, int]]:
+    """Passages of one text that the source has, from their seed matches, each as in ``long_parts``.
+
+    A seed inside a passage that was found is aligned last, and counts only if it
+    adds words: in looped text, every place matches the start of the loop.
+    """
+
+    def aligned(x: int, y: int) -> np.ndarray:
+        apart = x - y if one_text else len(own) + len(source)
+        back = [(x - i - n, y - j - n, n) for j, i, n in follow(source[:y][::-1], own[:x][::-1], apart)]
+        return np.array(back[::-1] + [(x + i, y + j, n) for i, j, n in follow(own[x:], source[y:], apart)])
+
+    at, source_at = np.array(sorted(set(matches))).T
+    waiting = np.ones(len(at), bool)
+    covered = np.zeros(len(own), bool)
+    found, inner = [], []
+    for first, last, source_first, source_last in chains(matches):
+        low, high = np.searchsorted(at, [first, last + 1])
+        inside = waiting[low:high] & (source_at[low:high] >= source_first) & (source_at[low:high] <= source_last)
+        for n in low + np.flatnonzero(inside):
+            if not waiting[n]:
+                continue
+            waiting[n] = False
+            x, y = int(at[n]), int(source_at[n])
+            if covered[x : x + SEED].all():
+                inner.append((x, y))
+                continue
+            runs = aligned(x, y)
+            run = runs[np.searchsorted(runs[:, 0], at, "right") - 1]
+            into = at - run[:, 0]
+            waiting &= (into < 0) | (into >= run[:, 2]) | (source_at - run[:, 1] != into)
+            for part in long_parts(runs):
+                found.append(part)
+                covered[part[0] : part[1]] = True
+    for x, y in sorted(inner, reverse=True):
+        if covered.all():
+            break
+        for part in long_parts(aligned(x, y)):
+            if not covered[part[0] : part[1]].all():
+                found.append(part)
+                covered[part[0] : part[1]] = True
+    return found
+
+
 def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text", 1 << 20):
@@ -125,33 +191,17 @@ def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*ids, pa.array(key), pa.array(at)], ["id", "doc", "key", "at"])
 
 
-PLACES = "doc long, source long, start int, last int, source_start int, source_last int"
-
-
-def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc", "source", "start", "last", "source_start", "source_last"]
-    types = [pa.int64()] * 2 + [pa.int32()] * 4
-    for batch in batches:
-        found = [
-            (doc, source, *chain)
-            for doc, source, matches in zip(*(batch.column(c).to_pylist() for c in ("doc", "source", "matches")), strict=True)
-            for chain in chains([(m["at"], m["source_at"]) for m in matches])
-            if chain[1] - chain[0] + SEED >= LEAST_SPAN
-        ]
-        columns = zip(*found, strict=True) if found else [()] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each chain; rows of one text follow each other, so it is hashed once."""
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text; rows of one text follow each other, so it is hashed once."""
     text, words = None, None
     for batch in batches:
-        out = []
-        for new, low, high in zip(*(batch.column(c).to_pylist() for c in ("text", "start", "last")), strict=True):
-            if new != text:
-                text, words = new, word_hashes(new.encode())[0].view(np.int64)
-            out.append(words[max(0, low - MARGIN) : high + SEED + MARGIN])
-        yield pa.RecordBatch.from_arrays([batch.column("chain"), pa.array(out, pa.list_(pa.int64()))], ["chain", "words"])
+        for part in text_slices(batch, "text"):
+            out = []
+            for new in part.column("text").to_pylist():
+                if new != text:
+                    text, words = new, word_hashes(new.encode())[0].astype(np.uint32).view(np.int32)
+                out.append(words)
+            yield pa.RecordBatch.from_arrays([part.column("pair"), pa.array(out, pa.list_(pa.int32()))], ["pair", "words"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,17 +210,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         lists = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("words", "source_words"))
-        places = (batch.column(c).to_pylist() for c in ("id", "source_id", "start", "last", "source_start", "source_last"))
-        for own, source, i, j, start, last, source_start, source_last in zip(*lists, *places, strict=True):
-            x, y = min(start, MARGIN), min(source_start, MARGIN)
-            end, source_end = x + last - start, y + source_last - source_start
-            back, source_back, before = follow(own[:x][::-1], source[:y][::-1])
-            between = follow(own[x:end], source[y:source_end])[2]
-            on, source_on, after = follow(own[end:], source[source_end:])
-            low, high = start - back, last + on
-            equal = before + between + after
-            if high - low >= MIN_WORDS and equal >= MIN_EQUAL * (high - low):
-                found.append((i, low, high, j, source_start - source_back, source_last + source_on, equal))
+        pairs = (batch.column(c).to_pylist() for c in ("id", "source_id", "one_text", "matches"))
+        for own, source, i, j, one_text, matches in zip(*lists, *pairs, strict=True):
+            parts = passages(own, source, [(m["at"], m["source_at"]) for m in matches], one_text)
+            found += [(i, low, high, j, *rest) for low, high, *rest in parts]
         columns = zip(*found, strict=True) if found else [()] * 7
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
@@ -192,16 +235,15 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     pair = F.struct("at", F.col("first.at").alias("source_at"))
     matched = found.join(first, "key").where(place > F.col("first"))
     matched = matched.groupBy("doc", "id", F.col("first.doc").alias("source"), F.col("first.id").alias("source_id"))
-    matched = stored(matched.agg(F.collect_set(pair).alias("matches")), "seed-matches")
-    chained = stored(matched.mapInArrow(_chained, PLACES).withColumn("chain", F.monotonically_increasing_id()), "chains")
-
-    own = chained.select("chain", "doc", "start", "last")
-    source = chained.select("chain", F.col("source").alias("doc"), F.col("source_start").alias("start"), F.col("source_last").alias("last"))
-    cut = lambda places: texts.join(places, "doc").select("chain", "text", "start", "last").mapInArrow(_cut, "chain long, words array<long>")
-    sides = cut(own).join(cut(source).withColumnRenamed("words", "source_words"), "chain")
-    ids = matched.select("doc", "source", "id", "source_id").distinct()
+    matched = matched.agg(F.collect_set(pair).alias("matches")).withColumn("pair", F.monotonically_increasing_id())
+    matched = stored(matched, "seed-matches")
+
+    sided = lambda side: texts.join(matched.select("pair", F.col(side).alias("doc")), "doc").select("pair", "text")
+    hashed = lambda side: sided(side).mapInArrow(_hashed, "pair long, words array<int>")
+    sides = hashed("doc").join(hashed("source").withColumnRenamed("words", "source_words"), "pair")
+    pairs = matched.select("pair", "id", "source_id", (F.col("doc") == F.col("source")).alias("one_text"), "matches")
     schema = "id long, start_word int, end_word int, source_id long, source_start int, source_end int, equal_words int"
-    aligned = sides.join(chained.join(ids, ["doc", "source"]), "chain").mapInArrow(_aligned, schema)
+    aligned = sides.join(pairs, "pair").mapInArrow(_aligned, schema)
     return aligned.distinct().withColumnRenamed("id", id_column)
 
 

@@ -73,3 +73,23 @@ def test_passages_with_changed_words_are_found(spark):
     assert (found[1].start_word, found[1].end_word, found[1].source_start) == (10, 61, 80)
     assert (found[2].start_word, found[2].end_word) == (30, 30 + len(changed)) and found[2].equal_words >= 115
     assert len([r for r in got if r.doc_id == 5]) == 2
+
+
+def test_looped_text_and_passages_with_one_seed_are_found(spark):
+    once = words(60)
+    # Every ninth word is changed but for one longer stretch, so the texts share few seeds.
+    changed = [w if 24 <= i < 39 or i % 9 else f"new{i}" for i, w in enumerate(once)]
+    texts = [
+        words(30) + ["la"] * 130 + words(30),
+        words(20) + ["la"] * 300 + words(25),
+        words(40) + once + words(40),
+        words(15) + changed + words(70),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = repeated_passages(docs).collect()
+    looped = {i for r in got if r.doc_id == 1 for i in range(r.start_word, r.end_word)}
+    assert looped == set(range(20, 320)) and len([r for r in got if r.doc_id == 1]) < 6
+    # The loop of the first text repeats itself, but what follows it does not.
+    assert {i for r in got if r.doc_id == 0 for i in range(r.start_word, r.end_word)} == set(range(31, 160))
+    (found,) = [r for r in got if r.doc_id == 3]
+    assert found.source_id == 2 and found.start_word <= 17 and found.end_word >= 73
