@@ -93,3 +93,11 @@ def test_looped_text_and_passages_with_one_seed_are_found(spark):
     assert {i for r in got if r.doc_id == 0 for i in range(r.start_word, r.end_word)} == set(range(31, 160))
     (found,) = [r for r in got if r.doc_id == 3]
     assert found.source_id == 2 and found.start_word <= 17 and found.end_word >= 73
+
+
+def test_passages_with_other_words_between_are_judged_on_their_own(spark):
+    a, b = words(100), words(100)
+    texts = [a + words(20) + b, words(7) + a + words(60) + b + words(5)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.start_word, r.end_word, r.source_start, r.source_end, r.equal_words) for r in repeated_passages(docs).collect())
+    assert got == [(7, 107, 0, 100, 100), (167, 267, 120, 220, 100)]
