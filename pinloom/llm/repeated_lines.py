@@ -1,10 +1,9 @@
 """Deleting runs of lines that an earlier place in the corpus already has.
 
-Winnowing picks fingerprints: of each few neighbouring pairs of lines the one
-with the smallest hash, so any repeated run that is long enough has a pair
-picked in both places. A fingerprint is joined to the first place where it
-occurs, never to all others, so a line that half of the corpus shares costs a
-row per copy. From there the match is extended line by line both ways.
+Every few lines in a row, as many as the shortest run to delete, get a key. A key
+is joined to the first place where it occurs, never to all others, so a line that
+half of the corpus shares costs a row per copy. Wherever a key has an earlier
+place its lines go; a longer run is deleted by the keys it consists of.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from pinloom.llm.common import documents, stored, text_slices
 from pinloom.llm.shingles import mix
 
-#: Neighbouring pairs of lines of which one is picked: runs of WINDOW + 1 lines are sure to be found.
-WINDOW = 2
 #: Shortest run that is deleted, in lines that are not blank.
 MIN_RUN = 2
 
@@ -32,69 +29,48 @@ def line_hashes(text: str) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(line) | 1 if line else 0 for line in lines], np.uint64).view(np.int64)
 
 
-def fingerprints(lines: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """(key, line number) of each picked pair of lines, and of each two picked pairs in a row.
+def line_runs(lines: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, start, end) of every run of ``size`` lines that are not blank.
 
-    Blank lines do not count. The longer keys find the right source of a run
-    that begins like an older, shorter one.
+    Blank lines between them are part of the key. Those after a run end with it,
+    so that no gap is left where it is deleted; those before the first line go with that.
     """
     at = np.flatnonzero(lines)
+    n = len(at) - size + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
     own = lines[at].view(np.uint64)
-    if len(own) < 2:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    pairs = mix(own[:-1] + mix(own[1:]))
-    width = min(window, len(pairs))
-    views = np.lib.stride_tricks.sliding_window_view(pairs, width)
-    picked = np.unique(np.arange(len(views)) + views.argmin(axis=1))
-    longer = mix(pairs[picked[:-1]] + mix(pairs[picked[1:]] + np.uint64(1)))
-    keys = np.concatenate([pairs[picked], longer]).view(np.int64)
-    return keys, at[np.concatenate([picked, picked[:-1]])]
+    keys = own[:n]
+    for i in range(1, size):
+        gap = at[i : n + i] - at[i - 1 : n + i - 1]
+        keys = mix(keys + mix(own[i : n + i] + gap.astype(np.uint64)))
+    start = np.concatenate([[0], at[1:n]])
+    return keys.view(np.int64), start.astype(np.int32), np.append(at[size:], len(lines)).astype(np.int32)
 
 
-def extend(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> tuple[int, int]:
-    """The run of equal lines (start, end) around two equal ones, by the numbers of the first text."""
-    start, end = at, at + 1
-    while start and source_at - (at - start) and own[start - 1] == source[source_at - (at - start) - 1]:
-        start -= 1
-    while end < len(own) and source_at + end - at < len(source) and own[end] == source[source_at + end - at]:
-        end += 1
-    return start, end
-
-
-LINES = "id long, doc long, lines array<long>, keys array<struct<key:long,at:int>>"
-KEYS = pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())]))
-
-
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
-            lines = [line_hashes(t or "") for t in part.column("text").to_pylist()]
-            found = [fingerprints(x) for x in lines]
-            sizes = np.cumsum([0, *(len(k) for k, _ in found)])
-            key, at = map(np.concatenate, zip(*found, strict=True))
-            pairs = pa.StructArray.from_arrays([pa.array(key), pa.array(at.astype(np.int32))], fields=list(KEYS.value_type))
-            keys = pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pairs)
-            columns = [part.column("id"), part.column("doc"), pa.array(lines, pa.list_(pa.int64())), keys]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "doc", "lines", "keys"])
-
-
-def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """(doc, start, end) of repeated runs, from matched lines (``at``) and their distance ``shift`` to the source."""
+            found = [line_runs(line_hashes(t or ""), size) for t in part.column("text").to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(k) for k, _, _ in found]))
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+            ids = [part.column(c).take(rows) for c in ("id", "doc")]
+            yield pa.RecordBatch.from_arrays([*ids, *columns], ["id", "doc", "key", "start", "end"])
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that touch or overlap, as one."""
     for batch in batches:
-        found = []
-        columns = (batch.column(c).to_pylist() for c in ("doc", "shift", "at"))
-        lists = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("lines", "source_lines"))
-        for doc, shift, at, own, source in zip(*columns, *lists, strict=True):
-            end = 0
-            for i in sorted(at):
-                if i >= end:
-                    start, end = extend(own, source, i, i - shift)
-                    if np.count_nonzero(own[start:end]) >= least:
-                        found.append((doc, start, end))
-        doc, start, end = zip(*found, strict=True) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["doc", "start", "end"]
-        )
+        out = []
+        for runs in batch.column("__runs").to_pylist():
+            whole = []
+            for start, end in sorted((r["start"], r["end"]) for r in runs):
+                if whole and start <= whole[-1]["end"]:
+                    whole[-1]["end"] = max(end, whole[-1]["end"])
+                else:
+                    whole.append({"start": start, "end": end})
+            out.append(whole)
+        yield pa.RecordBatch.from_arrays([batch.column("__doc"), pa.array(out, batch.schema.field("__runs").type)], ["__doc", "__runs"])
 
 
 def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -102,24 +78,18 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, id_column: str
 
     Earlier is a smaller id, or a line further up in the same text; null ids come
     first. Lines are compared without the white space around them, and blank
-    lines do not count. The first place of every line stays. Rows equal in id and
+    lines do not count; those after a deleted line go with it. The first place of every line stays. Rows equal in id and
     text are treated alike. Null texts stay null, with no lines. Columns named
     like the two added ones are replaced.
     """
     doc = F.xxhash64(id_column, text_column)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), doc.alias("doc"), F.col(text_column).alias("text"))
-    scanned = stored(texts.mapInArrow(_scan, LINES), "line-hashes")
-    prints = scanned.select("id", "doc", F.inline("keys")).repartition("key")
-    place = F.struct("id", "doc", "at")
-    first = prints.groupBy("key").agg(F.min(place).alias("first"))
-    matched = prints.join(first, "key").where(place > F.col("first"))
-    matched = matched.groupBy("doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
-    matched = stored(matched.agg(F.collect_set("at").alias("at")), "repeated-lines")
-
-    lines = scanned.select("doc", "lines").dropDuplicates(["doc"])
-    source = lines.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines"))
-    runs = matched.join(lines, "doc").join(source, "source").mapInArrow(lambda it: _runs(it, min_run), "doc long, start int, end int")
-    removed = stored(runs.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("start", "end")).alias("__runs")), "removed-lines")
+    runs = texts.mapInArrow(lambda it: _scan(it, min_run), "id long, doc long, key long, start int, end int").repartition("key")
+    place = F.struct("id", "doc", "start", "end")
+    first = runs.groupBy("key").agg(F.min(place).alias("first"))
+    repeated = runs.join(first, "key").where(place > F.col("first")).groupBy(F.col("doc").alias("__doc"))
+    repeated = repeated.agg(F.collect_set(F.struct("start", "end")).alias("__runs"))
+    removed = stored(repeated.mapInArrow(_merged, repeated.schema), "removed-lines")
 
     kept = docs.drop("n_lines", "n_removed")
     # The removed runs grow with the corpus, so texts are shuffled to them at every size.
@@ -134,4 +104,4 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, id_column: str
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the lines that no earlier place has, and how many were removed."""
-    return drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+    return drop_repeated_lines(documents(spark, folder).select("doc_id", "text"), min_run=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pinloom.llm.repeated_lines import drop_repeated_lines
+from pinloom.llm.repeated_lines import documents_without_repeated_lines, drop_repeated_lines
 from pinloom.llm.repeated_passages import chains, repeated_passages
 
 PICK = random.Random(4)
@@ -47,6 +47,23 @@ def test_every_line_stays_somewhere(spark, sf01):
     assert lines(got) == lines(docs.collect())
 
 
+def test_single_lines_go_where_runs_of_one_line_count(spark, sf01):
+    rows = [(1, "a\nshared\nb"), (2, "c\n\n shared\n\nd"), (3, "shared"), (4, "e\ne\nf")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_run=1).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: ("c\n\nd", 2), 3: ("", 1), 4: ("e\nf", 1)}
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").distinct().collect()
+    left = [x.strip() for r in documents_without_repeated_lines(spark, sf01).distinct().collect() for x in (r.text or "").split("\n")]
+    left = [x for x in left if x]
+    assert len(left) == len(set(left)) and set(left) == {x.strip() for r in docs for x in (r.text or "").split("\n")} - {""}
+
+
+def test_every_run_of_two_lines_goes(spark):
+    rows = [(0, "\n".join(f"line {i}" for i in range(200)))]
+    rows += [(i, f"own {i}\nnew {i}\nline {i}\nline {i + 1}\nlast {i}\nend {i}") for i in range(1, 60)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.n_removed for r in got if r.doc_id} == {2}
+
+
 def test_best_chain_first():
     line = [(i, i + 100) for i in range(0, 60, 6)]
     noise = [(3, 900), (30, 20), (200, 400)]
