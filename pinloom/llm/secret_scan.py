@@ -41,13 +41,17 @@ ORDER = {kind: i for i, kind in enumerate([*SHAPES, RANDOM])}
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Random letters and digits reach 1.1 to 1.7 characters per token in this vocabulary, words 2 and more.
 MAX_CHARS_PER_TOKEN = 1.75
-#: Harmless: digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs, numbers, plain words and joined plain words.
+#: Harmless: digests in hexadecimal (MD5, SHA-1, SHA-2), UUIDs and numbers.
 KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|[0-9+/_=-]+"
-    r"|[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]+)*(?:[A-Z]?[a-z]+|[A-Z]+)[+/_=-]*)"
+    r"|[0-9+/_=-]+)"
 )
+#: Strings that may be words or joined words. Only their letters are tested, as every joint takes a token.
+WORDS = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]+)*(?:[A-Z]?[a-z]+|[A-Z]+)[+/_=-]*")
+LETTERS = re.compile(r"[A-Za-z]+")
+#: Long words, also in capitals, reach 2.0 letters per token and more; 95 % of random strings in one case at most 1.9.
+LEAST_LETTERS, MAX_LETTERS_PER_TOKEN = 20, 1.9
 
 
 @functools.cache
@@ -57,6 +61,17 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a string takes too many tokens to be made of words, and is not known to be harmless."""
+    if KNOWN.fullmatch(string):
+        return False
+    if not WORDS.fullmatch(string):
+        return len(string) <= MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string))
+    parts = LETTERS.findall(string)
+    letters, tokens = sum(map(len, parts)), [len(vocabulary.encode_ordinary(x)) for x in parts]
+    return letters >= LEAST_LETTERS and max(tokens) > 1 and letters <= MAX_LETTERS_PER_TOKEN * sum(tokens)
+
+
 def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in a text, in code points with the end exclusive.
 
@@ -73,9 +88,7 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[str, in
     known = list(spans)
     for m in CANDIDATE.finditer(text):
         s, e = m.span()
-        if KNOWN.fullmatch(m[0]) or any(a < e and s < b for _, a, b in known):
-            continue
-        if e - s <= MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(m[0])):
+        if not any(a < e and s < b for _, a, b in known) and is_random(m[0], vocabulary):
             spans.append((RANDOM, s, e))
     return sorted(spans, key=lambda x: (x[1], ORDER[x[0]]))
 
