@@ -22,10 +22,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash of each word of a UTF-8 text, and where the words start and end, in bytes."""
+def word_hashes(text: bytes, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each word of a UTF-8 text, and where the words start and end, in bytes.
+
+    ``between`` says for each byte whether it separates words.
+    """
     raw = np.frombuffer(text, np.uint8)
-    gap = np.concatenate([[True], SPACE[raw], [True]])
+    gap = np.concatenate([[True], between[raw], [True]])
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
@@ -33,7 +36,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Each byte counts by its place in its word, so equal words are equal wherever they stand.
     place = np.arange(len(raw)) - np.repeat([0, *starts], np.diff([0, *starts, len(raw)]))
     values = mix(BYTES[raw] + place.astype(np.uint64) * BASE)
-    values[SPACE[raw]] = 0
+    values[between[raw]] = 0
     return mix(np.add.reduceat(values, starts)), starts, ends
 
 
