@@ -19,6 +19,7 @@ from pinloom.operators.keyed import latest_by_key
 from pinloom.plans.records import CLEAN_RECORDS_SQL, VALID_KEY_SQL
 from pinloom.schema import KEY, RECORD_FIELDS, SERVING_SCHEMA, VALUE_FIELDS
 from pinloom.sinks.cassandra import CassandraTable
+from pinloom.sinks.database import DatabaseTable
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sources.archive import parse_archive_objects
 from pinloom.sources.tables import PIN_TABLE, pin_archive, pin_records, pin_table, table_path
@@ -137,7 +138,7 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_archive_batch(
-    spark: SparkSession, archive: DataFrame, table: KeyedTable | CassandraTable, batch: int, only_changes: bool = False
+    spark: SparkSession, archive: DataFrame, table: KeyedTable | CassandraTable | DatabaseTable, batch: int, only_changes: bool = False
 ) -> None:
     """Parse, clean, quarantine and upsert archive objects as load ``batch``.
 
@@ -156,7 +157,7 @@ def load_archive_batch(
     table.upsert(valid, ["modified", "path", "position"], batch=batch, only_changes=only_changes)
 
 
-def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable | CassandraTable) -> DataFrame:
+def refresh_table(spark: SparkSession, archive: DataFrame, table: KeyedTable | CassandraTable | DatabaseTable) -> DataFrame:
     """Load archive objects ``(path, modified, size, body)`` into ``table``; return the table after.
 
     Creates the table when missing, quarantines corrupt objects and invalid
@@ -179,6 +180,18 @@ def refresh_serving_table(spark: SparkSession, folder: str, target: str | None =
     return refresh_table(spark, pin_archive(spark, folder), table)
 
 
+def load_keyed_database(spark: SparkSession, folder: str, target: DatabaseTable | None = None) -> DataFrame:
+    """Load the cleaned archive into an external database table with one row per pin; return that table.
+
+    Records are read, checked and reduced to one winner per key as in
+    ``refresh_serving_table``. Only winners are sent, so a load that is repeated,
+    or stopped and started again, leaves the same table. Without a ``target``
+    a folder stands in for the database.
+    """
+    table = target or DatabaseTable.in_folder(spark, run_folder(spark, "load_keyed_database"))
+    return refresh_table(spark, pin_archive(spark, folder), table)
+
+
 def incremental_refresh(
     spark: SparkSession, folder: str, since=None, target: str | None = None
 ) -> DataFrame:

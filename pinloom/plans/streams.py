@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pinloom.operators.keyed import latest_by_key
 from pinloom.plans.intake import accepted_messages, request_archive_rows, validate_requests
 from pinloom.plans.serving import load_archive_batch
-from pinloom.schema import ARCHIVE_SCHEMA, MESSAGE_ID, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
+from pinloom.schema import ARCHIVE_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
+from pinloom.sinks.database import DatabaseTable
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
 from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
@@ -68,7 +70,7 @@ def stream_distinct_category_counts(spark: SparkSession, folder: str, root: str
     root = root or run_folder(spark, "stream_distinct_category_counts")
     log, q = jobs.start_distinct_counts(spark, dataset_topic(folder), root)
     q.awaitTermination()
-    return _update_state(spark, log, "category string, n bigint")
+    return _update_state(spark, log, "category string, n bigint").groupBy("category").agg(F.sum("n").alias("n"))
 
 
 def stream_max_follower_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -172,6 +174,47 @@ def stream_upsert_serving_table(spark: SparkSession, folder: str, root: str | No
     return table.current().select(*[f.name for f in SERVING_SCHEMA.fields])
 
 
+def stream_load_keyed_database(spark: SparkSession, folder: str, root: str | None = None, target: DatabaseTable | None = None) -> DataFrame:
+    """Load the topic into an external database table so that each pin's newest message wins; return the table.
+
+    Without a ``target`` a folder stands in for the database.
+    """
+    root = root or run_folder(spark, "stream_load_keyed_database")
+    table = target or DatabaseTable.in_folder(spark, f"{root}/database")
+    table.ensure()
+    for query in jobs.start_database_load(spark, dataset_topic(folder), table, f"{root}/checkpoints"):
+        query.awaitTermination()
+    return table.current()
+
+
+OUTPUT_TOPICS = {"clean": "pins.clean.v1", "counts": "pins.category-counts.v1", "averages": "pins.category-averages.v1", "max": "pins.max-followers.v1"}
+
+
+def stream_outputs_to_topics(spark: SparkSession, folder: str, root: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+    """Publish the cleaned stream and its running counts, means and maximum to a topic each; return where they stand.
+
+    One row per output and category: for ``clean`` its number of messages, for the
+    others the value in the last message. The output topics are read back for that.
+    """
+    root = root or run_folder(spark, "stream_outputs_to_topics")
+    topics = {name: TopicSink.files(f"{root}/topics/{name}", topic) for name, topic in OUTPUT_TOPICS.items()}
+    jobs.start_fanout(spark, dataset_topic(folder), root, max_per_trigger=max_per_trigger, sinks=topics).await_all()
+    body = "category string, n bigint, avg_follower_count double, max_follower_count double"
+    read = lambda name: spark.read.schema(MESSAGE_SCHEMA).parquet(topics[name].folder).select(
+        "offset", F.from_json(F.col("value").cast("string"), body).alias("body")
+    ).select("offset", "body.*")
+    last = lambda name: latest_by_key(read(name), "category", ["offset"])
+    none = F.lit(None)
+    rows = {
+        "clean": read("clean").groupBy("category").agg(F.count(F.lit(1)).alias("n")).select("category", "n", none.alias("value")),
+        "counts": last("counts").select("category", "n", none.alias("value")),
+        "averages": last("averages").select("category", none.alias("n"), F.col("avg_follower_count").alias("value")),
+        "max": last("max").select("category", none.alias("n"), F.col("max_follower_count").alias("value")),
+    }
+    found = [df.select(F.lit(name).alias("output"), "category", F.col("n").cast("bigint"), F.col("value").cast("double").alias("follower_count")) for name, df in rows.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
+
+
 def archive_topic_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Consume the topic into one archive object per (index, UTC day); return the objects."""
     root = root or run_folder(spark, "archive_topic_records")

@@ -26,16 +26,20 @@ from pinloom.operators.cleaning import clean_batch, clean_stream, decode_values
 from pinloom.plans.messages import message_keys, validate_messages
 from pinloom.schema import MESSAGE_ID
 from pinloom.sinks.cassandra import CassandraTable
+from pinloom.sinks.database import DatabaseTable
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
+from pinloom.sinks.topic_sink import TopicSink, publish
 from pinloom.sources.topic import TopicSource, stream_topic
 from pinloom.streaming.running import (
+    DISTINCT_COUNT_KEYS,
     UpdateLog,
     running_category_counts,
     running_category_stats,
     running_aggregates,
     running_distinct_category_counts,
     running_max_follower_count,
+    running_newest_rows,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -97,13 +101,27 @@ def write_stream(
     return writer.trigger(**trigger).start()
 
 
+def start_topic_output(df: DataFrame, topic: TopicSink, mode: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Publish each row that ``df`` emits as a JSON message of all its columns.
+
+    A file-backed topic replaces a micro-batch that runs again. Kafka's sink may
+    repeat the messages of an interrupted micro-batch; none are lost.
+    """
+    if topic.kind == "kafka":
+        options = {"topic": topic.name, **topic.options}
+        return write_stream(df.select(encode_json(*df.columns).alias("value")), "kafka", mode, checkpoint, trigger, **options)
+    value = encode_json(*df.columns)
+    writer = df.writeStream.outputMode(mode).foreachBatch(lambda rows, batch: publish(rows, topic, value, None, batch))
+    return _start(writer, checkpoint, trigger)
+
+
 def start_outputs(
-    outputs: dict[str, tuple[DataFrame, UpdateLog | str | dict]], checkpoint_root: str, trigger: dict = AVAILABLE_NOW
+    outputs: dict[str, tuple[DataFrame, UpdateLog | TopicSink | str | dict]], checkpoint_root: str, trigger: dict = AVAILABLE_NOW
 ) -> dict[str, StreamingQuery]:
     """Start every output as its own query with its own checkpoint, before waiting on any.
 
     An output is ``(stream, sink)`` where the sink is an ``UpdateLog`` (for a
-    running aggregate, update mode), a folder (append-mode Parquet) or the
+    running aggregate, update mode), a ``TopicSink`` (update mode), a folder (append-mode Parquet) or the
     arguments of ``write_stream``, such as ``{"sink": "console"}`` or
     ``{"sink": "kafka", "topic": ..., "kafka.bootstrap.servers": ...}``. For Kafka
     each row becomes a JSON message unless it has a ``value`` already.
@@ -113,6 +131,8 @@ def start_outputs(
         checkpoint = f"{checkpoint_root.rstrip('/')}/{name}"
         if isinstance(sink, UpdateLog):
             queries[name] = start_update_log(df, sink, checkpoint, trigger)
+        elif isinstance(sink, TopicSink):
+            queries[name] = start_topic_output(df, sink, "update", checkpoint, trigger)
         elif isinstance(sink, dict):
             if sink.get("sink") == "kafka" and "value" not in df.columns:
                 df = df.select(encode_json(*df.columns).alias("value"))
@@ -144,7 +164,7 @@ class FanOut:
 
 def start_fanout(
     spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None,
-    sinks: dict[str, dict] | None = None,
+    sinks: dict[str, dict | TopicSink] | None = None,
 ) -> FanOut:
     """Clean rows and the three running aggregates, each its own query, sink and checkpoint.
 
@@ -204,8 +224,8 @@ def start_running_updates(
 def start_distinct_counts(
     spark: SparkSession, source: TopicSource, root: str, trigger: dict = AVAILABLE_NOW, max_per_trigger: int | None = None
 ) -> tuple[UpdateLog, StreamingQuery]:
-    """Messages per category, each position counted once, as a running update log."""
-    log = UpdateLog(spark, f"{root}/distinct_counts", ["category"])
+    """Messages per category and range of offsets, each position counted once, as a running update log."""
+    log = UpdateLog(spark, f"{root}/distinct_counts", DISTINCT_COUNT_KEYS)
     agg = running_distinct_category_counts(decoded(stream_topic(spark, source, max_per_trigger)))
     return log, start_update_log(agg, log, f"{root}/checkpoints/distinct_counts", trigger)
 
@@ -274,7 +294,7 @@ def start_quarantine(
     return table, _start(writer, f"{root}/checkpoints/quarantine", trigger)
 
 
-def upsert_messages(table: KeyedTable | CassandraTable, quarantine: str):
+def upsert_messages(table: KeyedTable, quarantine: str):
     """A ``foreachBatch`` function: clean a batch of messages and upsert it into ``table``.
 
     Messages whose unique_id is not a valid key go to ``quarantine``. The
@@ -295,11 +315,33 @@ def upsert_messages(table: KeyedTable | CassandraTable, quarantine: str):
     return run
 
 
+def start_database_load(
+    spark: SparkSession, source: TopicSource, table: CassandraTable | DatabaseTable, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+    max_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Keep a database table current from the topic; each pin's newest message wins, whatever the order of arrival.
+
+    A database keeps the last row it gets. The stream therefore holds every
+    pin's winner in its state and sends only winners; sending one again changes
+    nothing. A second query takes messages with an invalid key to ``table.path/quarantine``.
+    """
+    rows = lambda: clean_batch(decoded(stream_topic(spark, source, max_per_trigger))).withColumn("reason", key_problem("unique_id"))
+    bad = rows().where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "timestamp", "unique_id", "reason")
+    good = rows().where(F.col("reason").isNull()).drop("reason", "topic").withColumn("unique_id", pin_key("unique_id"))
+    newest = running_newest_rows(good, "unique_id", ["timestamp", "partition", "offset"])
+    loading = newest.writeStream.outputMode("update").foreachBatch(lambda winners, _: table.write(winners))
+    refusing = bad.writeStream.foreachBatch(lambda refused, batch: append_quarantine(refused, f"{table.path}/quarantine", batch))
+    return [_start(loading, f"{checkpoint}/rows", trigger), _start(refusing, f"{checkpoint}/quarantine", trigger)]
+
+
 def start_serving_upsert(
-    spark: SparkSession, source: TopicSource, table: KeyedTable | CassandraTable, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+    spark: SparkSession, source: TopicSource, table: KeyedTable, checkpoint: str, trigger: dict = AVAILABLE_NOW,
     max_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` current from the topic: each micro-batch is cleaned and upserted."""
+    """Keep ``table`` current from the topic: each micro-batch is cleaned and upserted.
+
+    For a table in a database use ``start_database_load``.
+    """
     writer = stream_topic(spark, source, max_per_trigger).writeStream.foreachBatch(
         upsert_messages(table, f"{table.path}/quarantine")
     )

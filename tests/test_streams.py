@@ -14,9 +14,11 @@ from pinloom.plans import streams as ST
 from pinloom.schema import MESSAGE_ID, SERVING_SCHEMA
 from pinloom.sinks.keyed_table import KeyedTable
 from pinloom.sinks.object_archive import ObjectArchive
+from pinloom.sinks.topic_sink import TopicSink
 from pinloom.sources.topic import TopicSource
 from pinloom.streaming import jobs
 from pinloom.streaming.running import (
+    DISTINCT_COUNT_KEYS,
     UpdateLog,
     running_category_avg_followers,
     running_category_counts,
@@ -66,7 +68,7 @@ def test_running_aggregates_survive_restart(spark, odd, topic, tmp_path):
     root = str(tmp_path / "run")
     logs = {
         "counts": UpdateLog(spark, f"{root}/counts", ["category"]),
-        "distinct": UpdateLog(spark, f"{root}/distinct", ["category"]),
+        "distinct": UpdateLog(spark, f"{root}/distinct", DISTINCT_COUNT_KEYS),
         "max": UpdateLog(spark, f"{root}/max"),
         "avg": UpdateLog(spark, f"{root}/avg", ["category"]),
     }
@@ -99,7 +101,8 @@ def test_running_aggregates_survive_restart(spark, odd, topic, tmp_path):
     cleaned = clean_stream(whole)
     assert_same_rows(rows_of(logs["counts"].state()), rows_of(whole.groupBy("category").agg(F.count("*"))))
     distinct = whole.dropDuplicates(list(MESSAGE_ID))
-    assert_same_rows(rows_of(logs["distinct"].state()), rows_of(distinct.groupBy("category").agg(F.count("*"))))
+    counted = logs["distinct"].state().groupBy("category").agg(F.sum("n"))
+    assert_same_rows(rows_of(counted), rows_of(distinct.groupBy("category").agg(F.count("*"))))
     assert_same_rows(rows_of(logs["max"].state()), rows_of(cleaned.agg(F.max("follower_count"))))
     assert_same_rows(rows_of(logs["avg"].state()), rows_of(cleaned.groupBy("category").agg(F.avg("follower_count"))))
     clean_rows = spark.read.parquet(f"{root}/clean").select(*M.MESSAGE_ID, *cleaned.columns[4:])
@@ -237,3 +240,41 @@ def test_stream_archive_files(spark, tmp_path):
     got = rows_of(stream_table.current().select(*COLS))
     assert_same_rows(got, want)
     assert {r[0]: r[1] for r in got} == {uid: "c", "00000000-0000-4000-8000-00000000000b": "b"}
+
+
+def test_distinct_counts_keep_a_bitmap_not_an_entry_per_message(spark, tmp_path):
+    rows = spark.range(0, 50_000).selectExpr(
+        "CAST(NULL AS BINARY) AS key", "CAST('{\"category\": \"art\"}' AS BINARY) AS value", "'pins' AS topic", "0 AS partition",
+        "id AS offset", "timestamp_seconds(0) AS timestamp", "0 AS timestampType",
+    )
+    rows.unionByName(rows).write.parquet(str(tmp_path / "topic"))
+    log, query = jobs.start_distinct_counts(spark, TopicSource.files(str(tmp_path / "topic")), str(tmp_path / "run"))
+    query.awaitTermination()
+    assert log.state().agg(F.sum("n")).first()[0] == 50_000
+    assert sum(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.numInputRows) == 3
+
+
+def test_output_topics_resume_without_loss_or_repeats(spark, odd, topic, tmp_path):
+    topic_dir, paths = topic
+    root, outputs = str(tmp_path / "run"), {n: TopicSink.files(str(tmp_path / "out" / n), n) for n in ST.OUTPUT_TOPICS}
+    for upto in (2, PARTS, PARTS):  # stopped halfway, started again, and once more with nothing new
+        _release(paths, topic_dir, upto)
+        jobs.start_fanout(spark, TopicSource.files(str(topic_dir)), root, max_per_trigger=1, sinks=outputs).await_all()
+    read = lambda name: spark.read.parquet(outputs[name].folder).select("offset", F.col("value").cast("string").alias("value"))
+    cleaned = jobs.stream_cleaned(_batch(spark, odd)).drop("timestamp")
+    sent = read("clean").select(F.from_json("value", cleaned.schema).alias("row")).select("row.*")
+    assert_same_rows(rows_of(sent), rows_of(cleaned))
+    # The last message of each category equals the whole topic's figure.
+    last = read("counts").select("offset", F.from_json("value", "category string, n bigint").alias("row")).select("offset", "row.*")
+    last = last.groupBy("category").agg(F.max_by("n", "offset"))
+    assert_same_rows(rows_of(last), rows_of(cleaned.groupBy("category").agg(F.count("*"))))
+
+
+def test_output_topics_of_a_dataset(spark, odd):
+    cleaned = jobs.stream_cleaned(_batch(spark, odd)).withColumn("none", F.lit(None))
+    groups = cleaned.groupBy("category").agg(F.count("*").alias("n"), F.avg("follower_count").alias("mean")).collect()
+    want = [(name, r.category, r.n, None) for name in ("clean", "counts") for r in groups]
+    want += [("averages", r.category, None, r["mean"]) for r in groups]
+    want.append(("max", None, None, float(cleaned.agg(F.max("follower_count")).first()[0])))
+    norm = lambda rows: [tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in rows]
+    assert_same_rows(rows_of(ST.stream_outputs_to_topics(spark, odd)), norm(want))
