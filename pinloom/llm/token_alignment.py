@@ -38,9 +38,9 @@ from pinloom.llm.sentencepiece_codec import MARKER, MODEL, load_model
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 #: Text in a run, and entries of runs that are merged in one bucket.
-RUN_BYTES, BUCKET_ENTRIES = 8 << 20, 4_000_000
+RUN_BYTES, BUCKET_ENTRIES = 2 << 20, 2_000_000
 #: Distinct words, and their characters, that a task keeps; a full table is emptied and filled anew.
-TABLE_WORDS, TABLE_CHARACTERS = 700_000, 32 << 20
+TABLE_WORDS, TABLE_CHARACTERS = 200_000, 8 << 20
 #: Places where a text is cut into words: a single space before something else.
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: Where a plain split at spaces would differ from that.
