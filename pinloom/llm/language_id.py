@@ -191,7 +191,7 @@ def build_model(counts: DataFrame) -> LanguageModel:
     if not model.languages:
         return model
     width = len(model.languages)
-    size = MODEL_CELLS // width**2
+    size = max(1, MODEL_CELLS // width**2)
     number = (F.array_position(F.array(*map(F.lit, model.languages)), F.col("lang")) - 1).alias("lang")
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = lambda df: df.withColumn("place", F.row_number().over(most)).where(F.col("place") <= size)
@@ -241,6 +241,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     """``docs`` with ``lang_pred``, ``score`` (0 to 1), ``cross_entropy`` and ``rejected``; columns so named are replaced.
 
     Null texts and texts without a letter get ``und``, score 0 and are rejected.
+    A model without languages cannot judge, so it rejects nothing.
     Equal entropies go to the language that comes first in the alphabet.
     """
     rows = docs.drop("lang_pred", "score", "cross_entropy", "rejected")
@@ -252,7 +253,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
             for part in text_slices(batch, text_column):
                 found = list(_judge(known, [t or "" for t in part.column(text_column).to_pylist()]))
                 lang, score, entropy, _ = map(list, zip(*found, strict=True))
-                rejected = [h is None or h > known.limit(n) for _, _, h, n in found]
+                rejected = [bool(known.languages) and (h is None or h > known.limit(n)) for _, _, h, n in found]
                 made = [pa.array(lang), pa.array(score), pa.array(entropy, pa.float64()), pa.array(rejected)]
                 names = [*part.schema.names, "lang_pred", "score", "cross_entropy", "rejected"]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], names)
