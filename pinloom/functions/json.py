@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pinloom.schema import RAW_SCHEMA, RECORD_FIELDS
+from pinloom.schema import INTEGER_FIELDS, RAW_SCHEMA, RECORD_FIELDS
 
 # Options of every JSON text we write: nulls are written out and the text is ASCII.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
@@ -53,6 +53,11 @@ def decode_records(text: Column | str, schema: T.StructType) -> Column:
 
 
 def record_json(record: Column | str) -> Column:
-    """The JSON text of a normalised record: the eleven fields, integers as numbers."""
+    """The JSON text of a checked record: the eleven fields, integers as numbers of any length.
+
+    The integers come as digits. Their quotes are taken off in the text; inside a
+    text value every quote is escaped, so nothing there can look like a field.
+    """
     r = _col(record)
-    return encode_json(*[r[f].alias(f) for f in RECORD_FIELDS])
+    text = encode_json(*[r[f].alias(f) for f in RECORD_FIELDS])
+    return F.regexp_replace(text, f'"({"|".join(INTEGER_FIELDS)})":"(-?[0-9]+)"', '"$1":$2')

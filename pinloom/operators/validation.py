@@ -27,8 +27,10 @@ from pinloom.schema import INTEGER_FIELDS, RECORD_FIELDS
 _JSON_INTEGER = r"^-?[0-9]+\z"
 # An integer spelled as a string field value: optional sign, digits.
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
-# Variant types that hold whole JSON numbers.
-_INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
+# Variant types that hold whole JSON numbers; those of more than 38 digits are doubles there.
+_INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|DECIMAL\([0-9]+,0\))$"
+# Sign and leading zeros of an integer, up to its first digit that counts.
+_LEADING = r"^\+?(-?)0*(?=[0-9])"
 
 # Every reason the check can give: the text as a whole, or a field missing,
 # null or of the wrong type.
@@ -46,8 +48,8 @@ def _c(name: str) -> Column:
 def check_contract(df: DataFrame, text: str | Column) -> DataFrame:
     """Add ``accepted``, ``errors`` (array of reasons) and ``record`` (normalised fields).
 
-    ``record`` holds the nine strings and the two integers as
-    ``decimal(38,0)``; it is meaningful only when ``accepted``.
+    ``record`` holds the nine strings and the two integers, these as plain
+    digits, as they can be of any length; it is meaningful only when ``accepted``.
     """
     text_col = (F.col(text) if isinstance(text, str) else text).cast("string")
     # The text is parsed as the first element of an array whose second element
@@ -85,7 +87,7 @@ def check_contract(df: DataFrame, text: str | Column) -> DataFrame:
             from_string = (kind == "STRING") & as_string.rlike(_SIGNED_DIGITS)
             from_number = kind.rlike(_INTEGRAL_VARIANT) & literal.rlike(_JSON_INTEGER)
             value = F.when(from_string, as_string).when(from_number, literal)
-            checks[f"_cc_v_{f}"] = F.regexp_replace(value, r"^\+", "").try_cast("decimal(38,0)")
+            checks[f"_cc_v_{f}"] = F.regexp_replace(F.regexp_replace(value, _LEADING, "$1"), r"^-0\z", "0")
         else:
             checks[f"_cc_v_{f}"] = F.when(kind == "STRING", as_string)
     staged = staged.withColumns(checks)

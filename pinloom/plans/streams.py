@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pinloom.functions.json import decode_record
 from pinloom.operators.keyed import latest_by_key
 from pinloom.plans.intake import accepted_messages, request_archive_rows, validate_requests
 from pinloom.plans.serving import load_archive_batch
-from pinloom.schema import ARCHIVE_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
+from pinloom.schema import ARCHIVE_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, RAW_SCHEMA_64, RECORD_FIELDS, REQUEST_SCHEMA, SERVING_SCHEMA
 from pinloom.sinks.database import DatabaseTable
 from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
 from pinloom.sinks.object_archive import ObjectArchive
-from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish
+from pinloom.sinks.topic_sink import PIN_TOPIC, TopicSink, publish, publish_records
+from pinloom.sources.archive import parse_archive_objects
 from pinloom.sources.tables import PIN_ARCHIVE, PIN_MESSAGES, PIN_REQUESTS, PIN_TABLE, table_path
 from pinloom.sources.topic import TopicSource, stream_topic
-from pinloom.storage import run_folder
+from pinloom.storage import next_batch, path_exists, run_folder
 from pinloom.streaming import jobs
 from pinloom.streaming.running import (
     UpdateLog,
@@ -243,11 +245,52 @@ def stream_archive_refresh(spark: SparkSession, folder: str, root: str | None =
     root = root or run_folder(spark, "stream_archive_refresh")
     table = KeyedTable(spark, f"{root}/table", base=table_path(folder, PIN_TABLE), policy="version")
     table.ensure()
-    objects = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", f"{PIN_ARCHIVE}.parquet").parquet(folder)
-    start_archive_refresh(objects, table, f"{root}/checkpoints/refresh").awaitTermination()
+    start_archive_refresh(archive_stream(spark, folder), table, f"{root}/checkpoints/refresh").awaitTermination()
     return table.current().select(*[f.name for f in SERVING_SCHEMA.fields])
 
 
+def start_replay(objects: DataFrame, topic: TopicSink, root: str, trigger: dict = jobs.AVAILABLE_NOW):
+    """Publish the records of streamed archive objects to ``topic``, after the messages already there.
+
+    ``root/numbers`` keeps which batch of the topic a micro-batch became, so one that
+    runs again replaces its own messages. Corrupt objects go to ``root/quarantine``.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, mark = batch.sparkSession, f"{root}/numbers/batch={batch_id}"
+        if not path_exists(spark, f"{mark}/_SUCCESS"):
+            number = next_batch(spark, topic.folder) if topic.folder else batch_id
+            spark.createDataFrame([(number,)], "number long").write.mode("overwrite").parquet(mark)
+        number = spark.read.parquet(mark).first().number
+        records = parse_archive_objects(batch, keep=("path", "modified"))
+        append_quarantine(records.where("corrupt").select("path", "modified"), f"{root}/quarantine", batch_id)
+        publish_records(records.where("NOT corrupt"), topic, number, "modified")
+
+    writer = objects.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoints/replay")
+    return writer.trigger(**trigger).start()
+
+
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset's archive objects as a stream."""
+    return spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", f"{PIN_ARCHIVE}.parquet").parquet(folder)
+
+
+def replay_archive_to_topic(spark: SparkSession, folder: str, root: str | None = None, topic: TopicSink | None = None) -> DataFrame:
+    """Publish the archived raw records again, for consumers that need what the topic no longer holds.
+
+    Nothing is cleaned or merged. A message's time is its object's write time, so the newest
+    record of a pin still wins. A stopped replay goes on where it was. Returns the published messages, decoded.
+    """
+    root = root or run_folder(spark, "replay_archive_to_topic")
+    topic = topic or TopicSink.files(f"{root}/topic", PIN_TOPIC)
+    start_replay(archive_stream(spark, folder), topic, root).awaitTermination()
+    if not path_exists(spark, f"{root}/numbers"):
+        return spark.createDataFrame([], "timestamp timestamp").select("timestamp", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA_64])
+    own = spark.read.parquet(f"{root}/numbers").select(F.col("number").alias("batch"))
+    messages = spark.read.parquet(topic.folder).join(own, "batch", "left_semi")
+    return messages.select("timestamp", decode_record("value", RAW_SCHEMA_64).alias("record")).select("timestamp", "record.*")
+
+
 # ---------------------------------------------------------------------------
 # Intake as a stream: validate, publish, quarantine and archive each batch.
 

@@ -9,9 +9,17 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pinloom.functions.json import record_json
+from pinloom.operators.validation import check_contract
 from pinloom.plans import archive as A
 from pinloom.plans import intake as I
+from pinloom.plans.streams import replay_archive_to_topic
+from pinloom.schema import RECORD_FIELDS
+from pinloom.sinks.topic_sink import TopicSink, publish
+from pinloom.sources.archive import parse_archive_objects
+from pinloom.sources.tables import pin_archive
 from tests import brute
+from tests.compare import assert_same_rows, rows_of
 
 
 def _utc_day(ts: dt.datetime) -> dt.date:
@@ -197,3 +205,27 @@ def test_ingest_end_to_end(spark, odd, tmp_path):
         assert json.loads(got[path]["body"]) == rec
     objects = {p.name for p in (tmp_path / "ingest" / "archive" / "objects").iterdir()}
     assert objects == set(winners)
+
+
+def test_replay_appends_and_resumes(spark, odd, tmp_path):
+    topic, root = TopicSink.files(str(tmp_path / "topic"), "pins"), str(tmp_path / "run")
+    earlier = spark.createDataFrame([("{}",)], "value string")
+    publish(earlier, topic, "value", None)
+    records = parse_archive_objects(pin_archive(spark, odd), keep=("modified",))
+    want = rows_of(records.where("NOT corrupt").select("modified", *RECORD_FIELDS))
+    for _ in range(2):  # the second run goes on from the checkpoint and publishes nothing again
+        assert_same_rows(rows_of(replay_archive_to_topic(spark, odd, root, topic)), want)
+    assert spark.read.parquet(topic.folder).count() == len(want) + 1
+    assert spark.read.parquet(f"{root}/quarantine").count() == records.where("corrupt").count() > 0
+
+
+def test_integers_of_any_length_are_accepted(spark):
+    long = "9" * 40
+    fields = {f: '"x"' for f in RECORD_FIELDS} | {"title": '"\\"index\\":\\"5\\""'}
+    cases = [(long, "0"), (f'"-{long}"', '"+007"'), ('"-0"', "1"), ("1e45", "1"), ("2.0", "1")]
+    bodies = ["{" + ",".join(f'"{k}":{v}' for k, v in (fields | {"index": i, "downloaded": d}).items()) + "}" for i, d in cases]
+    rows = check_contract(spark.createDataFrame([(b,) for b in bodies], "body string"), "body").select("errors", record_json("record").alias("json")).collect()
+    assert [r.errors for r in rows] == [[], [], [], ["type:index"], ["type:index"]]
+    sent = [json.loads(r.json) for r in rows[:3]]
+    assert [(r["index"], r["downloaded"]) for r in sent] == [(int(long), 0), (-int(long), 7), (0, 1)]
+    assert all(r["title"] == '"index":"5"' for r in sent)
