@@ -40,7 +40,8 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
     keys = mix(shingle_hashes(words, SEED))
     views = np.lib.stride_tricks.sliding_window_view(keys, min(WINDOW, len(keys)))
-    at = np.unique(np.arange(len(views)) + views.argmin(axis=1))
+    at = np.arange(len(views)) + views.argmin(axis=1)  # never goes back
+    at = at[np.diff(at, prepend=-1) != 0]
     return keys[at].view(np.int64), at.astype(np.int32)
 
 
@@ -51,20 +52,25 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     less the gaps between them. Chains are taken best first; no match is in two.
     """
     matches = sorted(set(matches))
+    if len(matches) == 1:
+        ((x, y),) = matches
+        return [(x, x, y, y)]
     rank = {y: i + 1 for i, y in enumerate(sorted({y for _, y in matches}))}
     best: list[tuple[float, int]] = [(-1e18, -1)] * (len(rank) + 1)  # Fenwick tree of prefix maxima by source place
     score, parent = [], []
-    waiting: list[int] = []
-    for n, (x, y) in enumerate(matches):
-        while waiting and matches[waiting[0]][0] < x:  # only matches further up can be continued
-            i = waiting.pop(0)
-            value, k = (score[i] + GAP_COST * sum(matches[i]), i), rank[matches[i][1]]
-            while k < len(best):
-                best[k] = max(best[k], value)
+    entered, size = 0, len(best)
+    for x, y in matches:
+        while matches[entered][0] < x:  # only matches further up can be continued
+            value, k = (score[entered] + GAP_COST * sum(matches[entered]), entered), rank[matches[entered][1]]
+            while k < size:
+                if best[k] < value:
+                    best[k] = value
                 k += k & -k
-        k, found = rank[y] - 1, (-1e18, -1)
+            entered += 1
+        k, found = rank[y] - 1, best[0]
         while k:
-            found = max(found, best[k])
+            if found < best[k]:
+                found = best[k]
             k -= k & -k
         own, before = float(SEED), -1
         if found[1] >= 0:
@@ -74,7 +80,6 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
                 own, before = joined, found[1]
         score.append(own)
         parent.append(before)
-        waiting.append(n)
     used, out = set(), []
     for last in sorted(range(len(matches)), key=lambda i: -score[i]):
         i = first = last
@@ -111,8 +116,10 @@ def follow(own: np.ndarray, source: np.ndarray, apart: int) -> list[tuple[int, i
         if min(len(x), len(y)) < RESUME:
             return runs
         same = x[:, None] == y[None, :]
-        ends = [k + 1 - RESUME or None for k in range(RESUME)]
-        again = np.logical_and.reduce([same[k:end, k:end] for k, end in enumerate(ends)])
+        rows, columns = len(x) + 1 - RESUME, len(y) + 1 - RESUME
+        again = same[:rows, :columns].copy()
+        for k in range(1, RESUME):
+            again &= same[k : k + rows, k : k + columns]
         again &= AHEAD[: again.shape[0], : again.shape[1]] < apart + i - j
         if not again.any():
             return runs
@@ -137,6 +144,19 @@ def long_parts(runs: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         k += 1
 
 
+def previous_places(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Matches within one text with the place before each instead of the seed's first place.
+
+    All turns of a loop are then equally far apart, so one alignment goes through them.
+    """
+    latest: dict[int, int] = {}
+    out = []
+    for at, first in sorted(set(matches)):
+        out.append((at, latest.get(first, first)))
+        latest[first] = at
+    return out
+
+
 def passages(own: np.ndarray, source: np.ndarray, matches: list[tuple[int, int]], one_text: bool) -> list[tuple[int, int, int, int, int]]:
     """Passages of one text that the source has, from their seed matches, each as in ``long_parts``.
 
@@ -212,7 +232,8 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("words", "source_words"))
         pairs = (batch.column(c).to_pylist() for c in ("id", "source_id", "one_text", "matches"))
         for own, source, i, j, one_text, matches in zip(*lists, *pairs, strict=True):
-            parts = passages(own, source, [(m["at"], m["source_at"]) for m in matches], one_text)
+            places = [(m["at"], m["source_at"]) for m in matches]
+            parts = passages(own, source, previous_places(places) if one_text else places, one_text)
             found += [(i, low, high, j, *rest) for low, high, *rest in parts]
         columns = zip(*found, strict=True) if found else [()] * 7
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
@@ -222,7 +243,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """Passages that repeat an earlier one: where they are in words, their source, and how many words are equal.
 
     Earlier is a smaller id, or further up in the same text. Each repetition is
-    reported against the first place of its seeds, not against every other copy.
+    reported against the first place of its seeds, not against every other copy;
+    within one text, against the place before it.
     Words lie between ASCII white space, with A to Z lower-cased. Null ids and
     texts have no passages; rows equal in id and text count once.
     """

@@ -64,13 +64,6 @@ def test_every_run_of_two_lines_goes(spark):
     assert {r.n_removed for r in got if r.doc_id} == {2}
 
 
-def test_every_run_of_two_lines_goes(spark):
-    rows = [(0, "\n".join(f"line {i}" for i in range(200)))]
-    rows += [(i, f"own {i}\nnew {i}\nline {i}\nline {i + 1}\nlast {i}\nend {i}") for i in range(1, 60)]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.n_removed for r in got if r.doc_id} == {2}
-
-
 def test_best_chain_first():
     line = [(i, i + 100) for i in range(0, 60, 6)]
     noise = [(3, 900), (30, 20), (200, 400)]
