@@ -166,6 +166,18 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _fewer_links(firsts: DataFrame) -> DataFrame:
+    """Links that join the same documents as these from documents (``b``) to the first ones of their parts (``a``).
+
+    In a group of near copies, the parts of one document have many first ones.
+    It stays linked to the smallest of them, and so do the others. Most documents
+    of the group give the same few links between first ones. What is gathered for
+    a document is bounded by the parts of its text.
+    """
+    shared = firsts.groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("others"))
+    return shared.select("a", F.explode(F.array_union("others", F.array("b"))).alias("b")).where("a <> b").distinct()
+
+
 def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """The links (``a``, ``b``) that hold similar documents of each cluster (``id``, ``n``, ``component``) together."""
     by_size = Window.partitionBy("component").orderBy("n", "id").rowsBetween(Window.unboundedPreceding, -1)
@@ -216,7 +228,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     parts = cut.select("id", F.shiftright("cut", 1).alias("part"), (F.col("cut") % 2 != 0).alias("next"))
     so_far = Window.partitionBy("part").orderBy("next", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = parts.select(F.first("id").over(so_far).alias("a"), F.first("next").over(so_far).alias("none"), F.col("id").alias("b"))
-    near = first.where("NOT none AND a <> b").select("a", "b").distinct()
+    near = _fewer_links(first.where("NOT none AND a <> b"))
     sizes = leaders.groupBy("id").agg(F.max("n_shingles").alias("n"))
     links = _links(texts, components(near).join(sizes, "id"), words, percent)
     joined = components(links).select(F.col("id").alias("leader"), "component")
