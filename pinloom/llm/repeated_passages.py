@@ -106,7 +106,8 @@ def follow(own: np.ndarray, source: np.ndarray, apart: int) -> list[tuple[int, i
         start, step = i, 64
         while (n := min(len(own) - i, len(source) - j, step)) > 0:
             same = own[i : i + n] == source[j : j + n]
-            run = n if same.all() else int(same.argmin())
+            run = int(same.argmin())
+            run = n if same[run] else run
             i, j, step = i + run, j + run, 4 * step
             if run < n:
                 break
@@ -115,21 +116,27 @@ def follow(own: np.ndarray, source: np.ndarray, apart: int) -> list[tuple[int, i
         x, y = own[i : i + SKIP + RESUME], source[j : j + SKIP + RESUME]
         if min(len(x), len(y)) < RESUME:
             return runs
-        same = x[:, None] == y[None, :]
+        same = x[:, None] == y
+        if not same.any():
+            return runs
         rows, columns = len(x) + 1 - RESUME, len(y) + 1 - RESUME
-        again = same[:rows, :columns].copy()
+        again = same[:rows, :columns]
         for k in range(1, RESUME):
-            again &= same[k : k + rows, k : k + columns]
-        again &= AHEAD[: again.shape[0], : again.shape[1]] < apart + i - j
-        if not again.any():
+            again = again & same[k : k + rows, k : k + columns]
+        if apart + i - j <= SKIP:
+            again &= AHEAD[:rows, :columns] < apart + i - j
+        a, b = again.nonzero()
+        if not len(a):
             return runs
-        skip = np.where(again, SKIPPED[: again.shape[0], : again.shape[1]], SKIPPED.max() + 1)
-        a, b = divmod(int(skip.argmin()), again.shape[1])
+        best = SKIPPED[a, b].argmin()
+        a, b = int(a[best]), int(b[best])
         i, j = i + a, j + b
 
 
 def long_parts(runs: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Parts of an alignment that are long and equal enough: start and end in both texts, and equal words."""
+    if runs[-1, 0] + runs[-1, 2] - runs[0, 0] < MIN_WORDS:
+        return
     start, source_start, size = runs.T
     end, equal = start + size, np.cumsum([0, *size])
     k = 0
@@ -185,9 +192,11 @@ def passages(own: np.ndarray, source: np.ndarray, matches: list[tuple[int, int]]
                 inner.append((x, y))
                 continue
             runs = aligned(x, y)
-            run = runs[np.searchsorted(runs[:, 0], at, "right") - 1]
-            into = at - run[:, 0]
-            waiting &= (into < 0) | (into >= run[:, 2]) | (source_at - run[:, 1] != into)
+            a, b = at.searchsorted((runs[0, 0], runs[-1, 0] + runs[-1, 2]))
+            if b - a > 1:  # other seeds that this alignment may have gone through
+                run = runs[runs[:, 0].searchsorted(at[a:b], "right") - 1]
+                into = at[a:b] - run[:, 0]
+                waiting[a:b] &= (into >= run[:, 2]) | (source_at[a:b] - run[:, 1] != into)
             for part in long_parts(runs):
                 found.append(part)
                 covered[part[0] : part[1]] = True
