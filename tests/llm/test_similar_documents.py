@@ -95,6 +95,26 @@ def test_components_of_chains_and_stars(spark):
     assert {r.id: r.component for r in got} == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 260)]}
 
 
+def test_fewer_links_join_the_same_documents(spark):
+    pick = random.Random(3)
+    group = [(a, b) for b in range(10, 210) for a in pick.sample(range(10), 6)]
+    others = [(pick.randrange(300, 400), pick.randrange(300, 400)) for _ in range(60)]
+    links = [(a, b) for a, b in group + others if a != b]
+    fewer = [tuple(r) for r in S._fewer_links(spark.createDataFrame(links, "a long, b long")).collect()]
+
+    def joined(pairs):
+        label = {i: {i} for pair in links for i in pair}
+        for a, b in pairs:
+            if label[a] is not label[b]:
+                label[a] |= label[b]
+                for i in label[b]:
+                    label[i] = label[a]
+        return {frozenset(group) for group in label.values()}
+
+    assert joined(fewer) == joined(links)
+    assert len([1 for a, _ in fewer if a < 300]) < 260 < len(group)
+
+
 def test_dropping_keeps_the_first_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, "a"), (1, text + " more", "b"), (2, "another text", "c"), (4, None, "d"), (5, "", "e"), (None, text, "f")]
