@@ -43,6 +43,12 @@ def archive_key(index_text: Column | str, ts: Column | str) -> Column:
     return F.concat(_col(index_text).cast("string"), F.lit("_"), day, F.lit(".json"))
 
 
+def archive_day(path: Column | str) -> Column:
+    """The day at the end of an archive object's name, as text; ``undated`` for a name without one."""
+    day = F.regexp_extract(_col(path), r"_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z", 1)
+    return F.when(day == "", F.lit("undated")).otherwise(day)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, independent of the session time zone.
 

@@ -3,13 +3,14 @@
 Layout under ``root``:
 
 * ``objects/<name>``: the object bytes, written through ``pyarrow.fs``;
-* ``index/``: a keyed table ``(path, size, version...)`` saying which version
-  each object holds;
+* ``index/batch=N/day=D``: ``(path, size, version...)``, the version that each
+  object holds, by the day in the objects' names;
 * ``quarantine/batch=N``: rows that could not be given a name.
 
 ``store`` takes one batch of candidate rows, keeps the newest per name, and
-writes only those newer than what the index holds from earlier batches. It is
-safe to replay: batch N is compared with batches before N only, rewrites the
+writes only those newer than what the index holds from earlier batches. Of the
+index it reads the days of its own names, so a batch costs no more as the
+archive grows older. It is safe to replay: batch N is compared with batches before N only, rewrites the
 same bytes, and replaces its own index batch.
 """
 
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pinloom.functions.json import JSON_WRITE_OPTIONS
-from pinloom.functions.keys import utc_date
+from pinloom.functions.keys import archive_day, utc_date
 from pinloom.operators.keyed import latest_by_key
 from pinloom.sinks.archive_store import read_objects, write_objects
-from pinloom.sinks.keyed_table import KeyedTable, append_quarantine
+from pinloom.sinks.keyed_table import append_quarantine
 from pinloom.storage import next_batch, path_exists
 
 
@@ -34,11 +35,7 @@ class ObjectArchive:
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = version
-        schema = T.StructType(
-            [T.StructField("path", T.StringType(), nullable=False), T.StructField("size", T.LongType())]
-            + list(version.fields)
-        )
-        self.index_table = KeyedTable(spark, f"{self.root}/index", schema=schema, key="path", policy="version")
+        self.index_root = f"{self.root}/index"
 
     @property
     def objects_root(self) -> str:
@@ -53,16 +50,33 @@ class ObjectArchive:
         append_quarantine(rows.where(F.col("path").isNull()), f"{self.root}/quarantine", batch)
         keyed = rows.where(F.col("path").isNotNull()).select("path", "body", *names)
         newest = latest_by_key(keyed, "path", names)
-        if any(b < batch for b in self.index_table.batches()):
-            held = self.index_table.current(before_batch=batch, only_keys=keyed).select("path", F.struct(*names).alias("_held"))
+        if next_batch(self.spark, self.index_root) and batch:
+            # One row for each day that the batch names.
+            days = [r["day"] for r in keyed.select(archive_day("path").alias("day")).distinct().collect()]
+            held = self.index(days, before_batch=batch).select("path", F.struct(*names).alias("_held"))
             newer = F.col("_held").isNull() | (F.struct(*names) > F.col("_held"))
             newest = newest.join(held, "path", "left").where(newer).drop("_held")
         # Writing an object yields its index row, so each body is handled once and joined to nothing.
-        self.index_table.upsert(write_objects(newest, self.objects_root), names, batch=batch)
+        written = write_objects(newest, self.objects_root).withColumn("day", archive_day("path")).hint("rebalance", "day")
+        written.write.mode("overwrite").partitionBy("day").parquet(f"{self.index_root}/batch={batch}")
 
-    def index(self) -> DataFrame:
-        """Which version each object holds: ``path``, ``size`` and the version columns."""
-        return self.index_table.current()
+    def index(self, days: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame:
+        """Which version each object holds: ``path``, ``size`` and the version columns.
+
+        With ``days`` only objects of these days are looked up, and no other day's
+        files are read; ``before_batch`` gives the index as that batch found it.
+        """
+        fields = [T.StructField("path", T.StringType()), T.StructField("size", T.LongType()), *self.version.fields]
+        folders = [T.StructField("batch", T.IntegerType()), T.StructField("day", T.StringType())]
+        if not next_batch(self.spark, self.index_root):
+            return self.spark.createDataFrame([], T.StructType(fields))
+        rows = self.spark.read.schema(T.StructType(fields + folders)).parquet(self.index_root)
+        if days is not None:
+            rows = rows.where(F.col("day").isin(days))
+        if before_batch is not None:
+            rows = rows.where(F.col("batch") < before_batch)
+        newest = latest_by_key(rows.drop("day"), "path", [*self.version.fieldNames(), "batch"])
+        return newest.drop("batch")
 
     def contents(self) -> DataFrame:
         """Each object with its body, read from the store, and the version it holds."""
@@ -119,7 +133,7 @@ def archive_records(
         raise ValueError(layout)
     version = T.StructType([df.schema[c] for c in order_by])
     archive = ObjectArchive(spark, root, version)
-    archive.store(rows, archive.index_table.next_batch() if batch is None else batch)
+    archive.store(rows, next_batch(spark, archive.index_root) if batch is None else batch)
     return archive
 
 

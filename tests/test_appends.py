@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +37,27 @@ def test_archive_keeps_names_and_the_newest_version(spark, tmp_path):
     assert {(r.path, r.body) for r in archive.contents().collect()} == {("k1", "five"), ("k2", "two"), ("k3", "three")}
 
 
+def test_a_batch_reads_only_its_own_days_of_the_archive_index(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "k string, value string, o long")
+    name = lambda i, day: f"{i}_2024-01-{day:02}.json"
+    root = str(tmp_path / "a")
+    archive_records(rows(*[(name(i, d), f"{i} {d}", 5) for i in range(3) for d in range(1, 9)], ("plain", "p", 5)), root, "k", ["o"])
+    archive = archive_records(rows((name(1, 2), "older", 4), (name(1, 3), "newer", 6), ("plain", "older", 1), (name(9, 20), "new", 1)), root, "k", ["o"])
+    found = {r.path: r.body for r in archive.contents().collect()}
+    assert len(found) == 26
+    assert [found[x] for x in (name(1, 2), name(1, 3), "plain", name(9, 20))] == ["1 2", "newer", "p", "new"]
+    read = archive.index(["2024-01-02", "2024-01-03"], before_batch=1)
+    assert read.count() == 6
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
+    assert "day" in filters and "batch" in filters
+    # The files of other days are not needed at all.
+    for other in (tmp_path / "a" / "index" / "batch=0").glob("day=2024-01-0[4-8]/*.parquet"):
+        other.write_bytes(b"unreadable")
+    archive_records(rows((name(1, 2), "newest", 7)), root, "k", ["o"])
+    assert {r.path: r.o for r in archive.index(["2024-01-02"]).collect()} == {name(0, 2): 5, name(1, 2): 7, name(2, 2): 5}
+
+
 def test_lines_keep_earlier_batches_and_unnamed_rows(spark, tmp_path):
     day = F.timestamp_seconds(F.lit(1_700_000_000))
     rows = lambda *r: spark.createDataFrame(r, "k string, value string").withColumn("ts", day)
