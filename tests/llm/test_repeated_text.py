@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pinloom.llm import repeated_lines
 from pinloom.llm.repeated_lines import documents_without_repeated_lines, drop_repeated_lines
 from pinloom.llm.repeated_passages import chains, repeated_passages
 
@@ -29,13 +30,16 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
         (14, "no id\nsecond\nthird\nfifth"),
     ]
     docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, n_lines string")
-    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs, window=1).collect()}
     assert got[1] == (rows[0][1], 2, 0)
     assert got[5] == (f"own 5\n{c}\n{d}\nend 5", 6, 2)
     assert got[9] == ("own 9\nend 9", 6, 4)
     assert got[10][2] == 0 and got[12] == (None, 0, 0) and got[13] == ("", 1, 0)
-    assert got[11] == ("x\ny\nmiddle\nx\n", 8, 3) or got[11][2] in (2, 3)
+    assert got[11] == ("x\ny\nmiddle\nx\n\ny", 8, 2)
     assert got[14] == ("fifth", 4, 3) and got[None][2] == 0
+    # With windows of several words, only the short lines of text 11 are too few for one.
+    chosen = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    assert chosen == got | {11: (rows[4][1], 8, 0)}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -47,14 +51,55 @@ def test_every_line_stays_somewhere(spark, sf01):
     assert lines(got) == lines(docs.collect())
 
 
-def test_single_lines_go_where_runs_of_one_line_count(spark, sf01):
+def places_left(rows):
+    """The lines that stay if each goes that has an earlier place; a plain model for texts without blank lines."""
+    seen, left = set(), {}
+    for i, text in sorted(rows):
+        left[i] = []
+        for line in text.split("\n"):
+            left[i] += [line] if line not in seen else []
+            seen.add(line)
+    return {i: "\n".join(lines) for i, lines in left.items()}
+
+
+def test_single_lines_go_where_every_line_counts(spark, sf01):
     rows = [(1, "a\nshared\nb"), (2, "c\n\n shared\n\nd"), (3, "shared"), (4, "e\ne\nf")]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_run=1).collect()
+    drop = lambda docs: drop_repeated_lines(docs, min_run=1, window=1)
+    got = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: ("c\n\nd", 2), 3: ("", 1), 4: ("e\nf", 1)}
-    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").distinct().collect()
-    left = [x.strip() for r in documents_without_repeated_lines(spark, sf01).distinct().collect() for x in (r.text or "").split("\n")]
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").distinct()
+    left = [x.strip() for r in drop(docs).collect() for x in (r.text or "").split("\n")]
     left = [x for x in left if x]
-    assert len(left) == len(set(left)) and set(left) == {x.strip() for r in docs for x in (r.text or "").split("\n")} - {""}
+    assert len(left) == len(set(left)) and set(left) == {x.strip() for r in docs.collect() for x in (r.text or "").split("\n")} - {""}
+
+
+def test_windows_find_nearly_all_repeated_lines(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").distinct()
+    size = lambda rows: (sum(r.n_removed for r in rows), sum(len((r.text or "").split()) for r in rows))
+    whole = sum(len((r.text or "").split()) for r in docs.collect())
+    every, every_words = size(drop_repeated_lines(docs, min_run=1, window=1).collect())
+    found, found_words = size(documents_without_repeated_lines(spark, sf01).distinct().collect())
+    assert 0.9 * every <= found <= every
+    assert 0.98 * (whole - every_words) <= whole - found_words <= whole - every_words
+
+
+def test_matches_are_extended_to_whole_runs(spark):
+    # Short made-up lines: most are no fingerprint and go only because their neighbours match.
+    block = [f"s{i}" for i in range(40)]
+    rows = [(1, "\n".join(["first one here now", *block, "first end here now"]))]
+    rows += [(i, "\n".join([f"own {i} here now", *block[i : i + 25], f"end {i} here now"])) for i in range(2, 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(len(repeated_lines.fingerprints(text, 1, repeated_lines.WINDOW)[0]) < 20 for _, text in rows[1:])
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs, min_run=1).collect()} == places_left(rows)
+
+
+def test_frequent_lines_and_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "FREQUENT", 3)
+    common = "a line that very many texts have"
+    rows = [(i, f"{common}\nonly text {i} has this line\nline of text {i // 2} and its neighbour") for i in range(300)]
+    rows += [(500, "\n".join(f"long text line {i % 20000}" for i in range(30000)))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), min_run=1)
+    assert {r.doc_id: r.text for r in got.collect()} == places_left(rows)
 
 
 def test_every_run_of_two_lines_goes(spark):
