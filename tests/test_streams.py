@@ -278,3 +278,22 @@ def test_output_topics_of_a_dataset(spark, odd):
     want.append(("max", None, None, float(cleaned.agg(F.max("follower_count")).first()[0])))
     norm = lambda rows: [tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in rows]
     assert_same_rows(rows_of(ST.stream_outputs_to_topics(spark, odd)), norm(want))
+
+
+@pytest.fixture()
+def in_folders(tmp_path, odd):
+    """The dataset with each streamed table as a folder of two files."""
+    for name in ("pin_messages", "pin_archive", "pin_requests", "pin_table"):
+        table, out = pq.read_table(f"{odd}/{name}.parquet"), tmp_path / "folders" / f"{name}.parquet"
+        out.mkdir(parents=True)
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), out / "part-0.parquet")
+        pq.write_table(table.slice(half), out / "part-1.parquet")
+    return str(tmp_path / "folders")
+
+
+@pytest.mark.parametrize("run", [ST.stream_clean_records, ST.stream_archive_refresh, ST.ingest_end_to_end])
+def test_streams_read_tables_that_are_folders(spark, odd, in_folders, run):
+    want = rows_of(run(spark, odd))
+    assert want
+    assert_same_rows(rows_of(run(spark, in_folders)), want)
