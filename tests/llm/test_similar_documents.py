@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from pinloom.llm import similar_documents as S
+from pinloom.llm.common import stored
 from pinloom.llm.components import components
 from pinloom.llm.shingles import shingle_hashes, word_hashes
 
@@ -123,3 +124,20 @@ def test_dropping_keeps_the_first_of_each_group(spark):
     assert left.columns == docs.columns
     assert sorted((r.digest for r in left.collect())) == ["b", "c", "d", "e", "f"]
     assert S.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_links_shrink_from_pass_to_pass(spark, monkeypatch):
+    left = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "links":
+            left.append(table.count())
+        return table
+
+    monkeypatch.setattr("pinloom.llm.components.stored", counted)
+    chain = random.Random(3).sample(range(1000), 200)
+    links = [*zip(chain, chain[1:], strict=False), *((2000, i) for i in range(2001, 2200))]
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {tuple(r) for r in found} == {(i, min(chain)) for i in chain} | {(i, 2000) for i in range(2000, 2200)}
+    assert left[-1] == 0 and sum(left) < 3 * left[0]
