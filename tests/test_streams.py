@@ -297,3 +297,9 @@ def test_streams_read_tables_that_are_folders(spark, odd, in_folders, run):
     want = rows_of(run(spark, odd))
     assert want
     assert_same_rows(rows_of(run(spark, in_folders)), want)
+
+
+def test_fanout_reads_a_topic_that_is_a_folder(spark, odd, in_folders):
+    held = lambda folder: {(r.output, r["rows"]) for r in ST.stream_fanout_outputs(spark, folder).collect()}
+    want = held(odd)
+    assert len(want) == 4 and held(in_folders) == want
