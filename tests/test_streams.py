@@ -303,3 +303,9 @@ def test_fanout_reads_a_topic_that_is_a_folder(spark, odd, in_folders):
     held = lambda folder: {(r.output, r["rows"]) for r in ST.stream_fanout_outputs(spark, folder).collect()}
     want = held(odd)
     assert len(want) == 4 and held(in_folders) == want
+
+
+def test_output_topics_follow_a_topic_that_is_a_folder(spark, odd, in_folders):
+    want = rows_of(ST.stream_outputs_to_topics(spark, odd))
+    assert want
+    assert_same_rows(rows_of(ST.stream_outputs_to_topics(spark, in_folders)), want)
