@@ -62,18 +62,30 @@ def _index(batches: Iterator[pa.RecordBatch], rows: int, terms: int) -> Iterator
     """Impact-sorted lists of each slice of documents."""
     for batch in batches:
         for part in text_slices(batch, "text", SEGMENT_BYTES):
-            texts = _terms(part.column("text"))
-            lengths = np.array([len(t) for t in texts], np.int64)
-            names, term = np.unique(np.concatenate(texts), return_inverse=True)
-            entry, times = np.unique(term * len(texts) + np.repeat(np.arange(len(texts)), lengths), return_counts=True)
-            term, doc = np.divmod(entry, len(texts))
-            gain = gains(times, lengths[doc], rows, terms)
-            order = np.argsort((term << 20) - gain, kind="stable")  # a gain is below 2**20
-            starts = np.searchsorted(term, np.arange(len(names) + 1))
-            ids = part.column("id").to_numpy(zero_copy_only=False)
-            columns = [ids, names, starts.astype(np.int32), doc[order].astype(np.int32), gain[order].astype(np.int32)]
-            arrays = [pa.array([c], pa.list_(pa.from_numpy_dtype(c.dtype))) for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, ["ids", "terms", "starts", "docs", "gains"])
+            yield _segment(part, rows, terms)
+
+
+def _segment(part: pa.RecordBatch, rows: int, terms: int) -> pa.RecordBatch:
+    """The lists of one slice. Arrays of a number for each term are let go as soon as they are used up."""
+    texts = _terms(part.column("text"))
+    lengths = np.array([len(t) for t in texts], np.int64)
+    entry = np.concatenate(texts)
+    del texts
+    names, entry = np.unique(entry, return_inverse=True)
+    entry *= len(lengths)
+    entry += np.repeat(np.arange(len(lengths)), lengths)
+    entry, times = np.unique(entry, return_counts=True)
+    term, doc = np.divmod(entry, len(lengths))
+    del entry
+    gain = gains(times, lengths[doc], rows, terms)
+    del times
+    order = np.argsort((term << 20) - gain, kind="stable")  # a gain is below 2**20
+    starts = np.searchsorted(term, np.arange(len(names) + 1))
+    del term
+    ids = part.column("id").to_numpy(zero_copy_only=False)
+    columns = [ids, names, starts.astype(np.int32), doc[order].astype(np.int32), gain[order].astype(np.int32)]
+    arrays = [pa.array([c], pa.list_(pa.from_numpy_dtype(c.dtype))) for c in columns]
+    return pa.RecordBatch.from_arrays(arrays, ["ids", "terms", "starts", "docs", "gains"])
 
 
 @dataclass(frozen=True)
