@@ -5,8 +5,10 @@ itself. Most of it is known to be too small beforehand. Two similar sets of
 known sizes differ in few elements. Cut into more parts than that, by value,
 they agree in a whole part, so only documents that share the hash of a part can
 be similar. Parts are made large, so that a shared passage alone seldom fills one.
-Documents that share parts form clusters. The product is computed inside each
-cluster, in blocks of documents of similar size, and pairs below the bound that
+Many documents still share a part by chance, and more of them the larger a corpus is.
+So those that share a part are first compared by short sketches of their sets, which
+show that most pairs differ in too many elements. Pairs that are left form clusters.
+The product is computed inside each cluster, in blocks of documents of similar size, and pairs below the bound that
 follows from their sizes are dropped. Documents with equal sets are joined first and count as
 one from there on.
 
@@ -31,6 +33,10 @@ from pinloom.llm.shingles import mix, shingle_hashes, word_hashes
 
 #: Documents and set elements in one block of a cluster; both bound a task's memory.
 BLOCK_ROWS, BLOCK_ELEMENTS = 1500, 4_000_000
+#: How many times as many of them are in a block when sketches are compared, which are that much smaller.
+SKETCHED = 16
+#: Documents whose sketches are compared with those of a block at a time.
+SKETCH_ROWS = 64
 #: Cells in a group of a cut, and the fewest elements that a part should hold, best first.
 CELLS, LEAST_HELD = 3, (3, 2, 1)
 #: Columns of the incidence matrix multiplied at a time.
@@ -96,8 +102,9 @@ def _sizes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         for piece in text_slices(batch, "text"):
             sets = [shingle_set(t or b"", words) for t in piece.column("text").cast(pa.binary()).to_pylist()]
             digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
-            columns = [piece.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest"])
+            sketches = [sketch(x).tobytes() for x in sets]
+            columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays([piece.column("id"), *columns], ["id", "n_shingles", "digest", "sketch"])
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -116,6 +123,22 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "elements"])
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of two to four bits an element: whether an odd number of elements falls on it.
+
+    An element that only one of two sets holds changes one bit, so sets differ in
+    at least as many elements as their sketches in bits.
+    """
+    bits = 64 << max(0, (len(elements) - 1).bit_length() - 5)
+    places = (elements & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1 > 0, bitorder="little").view(np.uint64)
+
+
+def folded(sketched: np.ndarray, width: int) -> np.ndarray:
+    """The sketch that the same set has in fewer bits: ``width`` numbers of 64."""
+    return np.bitwise_xor.reduce(sketched.reshape(-1, width))
+
+
 def overlaps(rows: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """How many elements each set of ``rows`` shares with each of ``others``: a matrix product in blocks of columns."""
     values = np.concatenate([*rows, *others])
@@ -166,23 +189,58 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _sketch_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the two blocks of documents in a table (or within the one) that sketches do not rule out."""
+    table = table.sort_by("n")
+    ids, sizes, side = (table.column(name).to_numpy() for name in ("id", "n", "side"))
+    sketches = [np.frombuffer(x, np.uint64) for x in table.column("sketch").to_pylist()]
+    widths, joined, links = np.array([len(x) for x in sketches]), np.arange(len(ids)), []
+    for width in np.unique(widths):
+        # The larger a set, the wider its sketch: each document meets those after it in its own width.
+        first, last = np.searchsorted(widths, [width, width + 1])
+        end = np.searchsorted(sizes * percent, 100 * sizes[last - 1], side="right")
+        numbers = np.stack([folded(x, width) for x in sketches[first:end]], axis=1)
+        for start in range(first, last, SKETCH_ROWS):
+            rows = slice(start, min(start + SKETCH_ROWS, last))
+            others = slice(start, np.searchsorted(sizes * percent, 100 * sizes[rows.stop - 1], side="right"))
+            differ = np.zeros((rows.stop - start, others.stop - start), np.int32)
+            for x in numbers:
+                differ += np.bitwise_count(x[rows.start - first : rows.stop - first, None] ^ x[None, start - first : others.stop - first])
+            near = differ * (100 + percent) <= (sizes[rows, None] + sizes[None, others]) * (100 - percent)
+            if side.any():
+                near &= side[rows, None] != side[None, others]
+            # What is joined already needs no further link, so a large group gives as many links as it has members.
+            near &= joined[rows, None] != joined[None, others]
+            for i, j in spanning_links(near):
+                if joined[start + i] != joined[start + j]:
+                    links.append((ids[start + i], ids[start + j]))
+                    joined[joined == joined[start + j]] = joined[start + i]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _fewer_links(firsts: DataFrame) -> DataFrame:
-    """Links that join the same documents as these from documents (``b``) to the first ones of their parts (``a``).
+    """Links that join the same documents as these from documents (``b``) to others (``a``).
 
-    In a group of near copies, the parts of one document have many first ones.
+    In a group of near copies, one document is linked once for each first one of its parts.
     It stays linked to the smallest of them, and so do the others. Most documents
-    of the group give the same few links between first ones. What is gathered for
+    of the group give the same few links. What is gathered for
     a document is bounded by the parts of its text.
     """
     shared = firsts.groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("others"))
     return shared.select("a", F.explode(F.array_union("others", F.array("b"))).alias("b")).where("a <> b").distinct()
 
 
-def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """The links (``a``, ``b``) that hold similar documents of each cluster (``id``, ``n``, ``component``) together."""
+def _block_pairs(clusters: DataFrame, percent: int, times: int = 1) -> DataFrame:
+    """The pairs of blocks (``block``, ``other``) to compare in each cluster (``id``, ``n``, ``component``).
+
+    A row for each document of a pair, whose ``side`` is 0 in the first block and 1 in the second.
+    Blocks are ``times`` as large as those in which whole sets are compared.
+    """
     by_size = Window.partitionBy("component").orderBy("n", "id").rowsBetween(Window.unboundedPreceding, -1)
     filled = F.greatest(
-        F.coalesce(F.sum("n").over(by_size), F.lit(0)) / BLOCK_ELEMENTS, F.count(F.lit(1)).over(by_size) / BLOCK_ROWS
+        F.coalesce(F.sum("n").over(by_size), F.lit(0)) / (times * BLOCK_ELEMENTS),
+        F.count(F.lit(1)).over(by_size) / (times * BLOCK_ROWS),
     )
     placed = stored(clusters.withColumn("block", F.floor(filled)), "cluster-blocks")
     blocks = placed.groupBy("component", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -193,11 +251,31 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     sides = pairs.select("component", "block", "other", F.col("block").alias("own"), F.lit(0).alias("side")).union(
         pairs.where("block < other").select("component", "block", "other", "other", F.lit(1))
     )
-    at = placed.withColumnRenamed("block", "own").join(sides, ["component", "own"]).select("id", "component", "block", "other", "side")
-    texts = docs.join(placed.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    at = placed.withColumnRenamed("block", "own").join(sides, ["component", "own"])
+    return at.select("id", "n", "component", "block", "other", "side")
+
+
+def _hopeful_links(firsts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that hold documents together that share a part and may be similar by their sketches.
+
+    ``firsts`` links documents (``b``) to the first ones of their parts (``a``). All documents of a part
+    meet at its first one. They are not joined any further, so chance links never add up to chains.
+    """
+    met = firsts.distinct().select(F.col("a").alias("component"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    blocks = _block_pairs(met.join(sketches.select("id", "n"), "id"), percent, SKETCHED)
+    return (
+        blocks.join(sketches.select("id", "sketch"), "id")
+        .groupBy("component", "block", "other")
+        .applyInArrow(lambda table: _sketch_links(table, percent), "a long, b long")
+    )
+
+
+def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links (``a``, ``b``) that hold similar documents of each cluster (``id``, ``n``, ``component``) together."""
+    texts = docs.join(clusters.select("id"), "id", "left_semi").dropDuplicates(["id"])
     sets = texts.mapInArrow(lambda it: _sets(it, words), "id long, elements array<long>")
     return (
-        sets.join(at, "id")
+        sets.join(_block_pairs(clusters, percent), "id")
         .groupBy("component", "block", "other")
         .applyInArrow(lambda table: _block_links(table, percent), "a long, b long")
     )
@@ -214,7 +292,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     a null component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = stored(texts.mapInArrow(lambda it: _sizes(it, words), "id long, n_shingles long, digest binary"), "shingle-sets")
+    signed = stored(texts.mapInArrow(lambda it: _sizes(it, words), "id long, n_shingles long, digest binary, sketch binary"), "shingle-sets")
 
     # Equal sets first: one document of each, the leader, takes part in what follows.
     equal = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("copies"))
@@ -225,12 +303,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     # A part links its documents to the first whose own size class it belongs to; without one there is nothing to link.
     left = texts.where("id IS NOT NULL").join(copies, "id", "left_anti")
     cut = left.mapInArrow(lambda it: _signatures(it, words, percent), "id long, cuts array<long>").select("id", F.explode("cuts").alias("cut"))
-    parts = cut.select("id", F.shiftright("cut", 1).alias("part"), (F.col("cut") % 2 != 0).alias("next"))
+    parts = cut.select(F.shiftright("cut", 1).alias("part"), "id", (F.col("cut") % 2 != 0).alias("next"))
     so_far = Window.partitionBy("part").orderBy("next", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = parts.select(F.first("id").over(so_far).alias("a"), F.first("next").over(so_far).alias("none"), F.col("id").alias("b"))
-    near = _fewer_links(first.where("NOT none AND a <> b"))
-    sizes = leaders.groupBy("id").agg(F.max("n_shingles").alias("n"))
-    links = _links(texts, components(near).join(sizes, "id"), words, percent)
+    sketches = leaders.groupBy("id").agg(F.max(F.struct(F.col("n_shingles").alias("n"), "sketch")).alias("own"))
+    sketches = stored(sketches.select("id", "own.n", "own.sketch"), "sketches")
+    near = _fewer_links(_hopeful_links(first.where("NOT none AND a <> b").select("a", "b"), sketches, percent))
+    links = _links(texts, components(near).join(sketches.select("id", "n"), "id"), words, percent)
     joined = components(links).select(F.col("id").alias("leader"), "component")
 
     rows = signed.select("id", "n_shingles", "digest").join(equal, "digest", "left").withColumn("leader", F.coalesce("leader", "id"))

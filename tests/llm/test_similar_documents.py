@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pinloom.llm import similar_documents as S
@@ -81,6 +82,53 @@ def test_similar_sets_always_share_a_part():
                 assert {x >> 1 for x in first if x % 2 == 0} & {x >> 1 for x in second} or {x >> 1 for x in first} & {x >> 1 for x in second if x % 2 == 0}
 
 
+def test_sketches_rule_out_no_similar_sets():
+    pick = np.random.default_rng(6)
+    sets = []
+    for size in pick.choice([1, 3, 8, 30, 64, 65, 120, 260, 500], 120):
+        base = pick.integers(0, 2**63, size, np.uint64)
+        for _ in range(4):
+            changed = pick.integers(0, 2**63, int(pick.integers(0, size // 4 + 1)), np.uint64)
+            sets.append(np.unique(np.concatenate([changed, base[len(changed) :]])[int(pick.integers(0, size // 6 + 1)) :]))
+            pick.shuffle(base)
+    ids, sizes = np.arange(len(sets)), np.array([len(x) for x in sets])
+    for percent in (50, 80, 85):
+        for side in (ids * 0, pick.integers(0, 2, len(sets))):
+            sketches = pa.array([S.sketch(x).tobytes() for x in sets], pa.binary())
+            links = S._sketch_links(pa.table({"id": ids, "n": sizes, "side": side, "sketch": sketches}), percent)
+            group = ids.copy()
+            for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True):
+                group[group == group[b]] = group[a]
+            shared = S.overlaps(sets, sets)
+            similar = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+            if side.any():
+                similar &= side[:, None] != side[None, :]
+            assert (group[:, None] == group[None, :])[similar].all()
+            assert len(links) < len(sets)
+            assert percent == 50 or len(np.unique(group)) > 100
+
+
+def test_chance_links_do_not_add_up_to_chains(spark, monkeypatch):
+    compared = []
+
+    def kept(df, name):
+        table = stored(df, name)
+        if name == "cluster-blocks":
+            compared.append({r.id for r in table.select("id").collect()})
+        return table
+
+    monkeypatch.setattr(S, "stored", kept)
+    # Made-up texts: each shares half of its words with the next one, and only the last two are similar.
+    passages = [" ".join(f"w{i}-{k}" for k in range(60)) for i in range(41)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:], strict=False)]
+    texts.append(texts[-1] + " more")
+    cuts = [{x >> 1 for x in S.Parts(80).signatures(S.shingle_set(t.encode(), 5)).tolist()} for t in texts]
+    assert sum(bool(a & b) for a, b in zip(cuts, cuts[1:], strict=False)) > 20
+    groups = S.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: min(i, 39) for i in range(41)}
+    assert compared[-1] == {39, 40}  # whole sets are sent for these only
+
+
 def test_words_and_shingles():
     same = [word_hashes(t)[0].tolist() for t in (b"ab Cd", b"  AB\ncd ", b"ab cd")]
     assert same[0] == same[1] == same[2] and len(set(same[0])) == 2
